@@ -9,6 +9,7 @@ partially-aggregated ``min`` of a struct.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,22 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if n <= max_rows else df
 
 
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table to every row (broadcast equi-join on a constant)."""
+    k = "_one"
+    return df.withColumn(k, F.lit(1)).join(F.broadcast(one_row.withColumn(k, F.lit(1))), [k]).drop(k)
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on ``keys`` treating NULL as a value of its own."""
+    if not keys:
+        return attach_scalars(left, right)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
+    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   last: bool = False) -> DataFrame:
     """Keep, for each key, the row that comes first (``last=True``: last) in ``order``.
@@ -75,8 +92,8 @@ def row_numbers(df: DataFrame, order: Sequence[str], name: str,
     w = Window.partitionBy(*groups).orderBy("_pid") if groups else Window.orderBy("_pid")
     blocks = blocks.withColumn("_off", F.coalesce(
         F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = ranged.join(sized_broadcast(blocks.select("_pid", *groups, "_off", "_pos0")),
-                      ["_pid", *groups])
+    out = null_safe_join(ranged, sized_broadcast(blocks.select("_pid", *groups, "_off", "_pos0")),
+                         ["_pid", *groups])
     return out.withColumn(name, (F.col("_off") + F.col("_pos") - F.col("_pos0") + 1)
                           .cast("long")).drop("_mid", "_pid", "_pos", "_off", "_pos0")
 
