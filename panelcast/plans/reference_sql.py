@@ -311,7 +311,30 @@ MENU_BAG_OF_WORDS_SQL = """, bow AS (
 )
 SELECT b.entity, b.date, b.term, b.n FROM bow b JOIN vocab USING (term)"""
 
+LOAD_STAR_SCHEMA_SQL = """SELECT CAST(row_number() OVER (ORDER BY date, entity) AS BIGINT) AS fact_id, date,
+  CAST(dense_rank() OVER (ORDER BY date) AS INTEGER) AS day_id,
+  CAST(dense_rank() OVER (ORDER BY entity, period) AS INTEGER) AS site_id, actual, forecast
+FROM wide"""
+STAR_TRAINING_SET_SQL = """SELECT date, forecast, actual, entity, period, capacity, district, price_district_m2,
+  price_flat_m2, price_house_m2, longitude, latitude, days_since_holiday, days_since_public, days_since_jewish,
+  days_until_ramadan, days_since_ramadan, strike FROM wide"""
+WAREHOUSE_SQL_REPORT_SQL = """SELECT period, CAST(dayofweek(date) AS INTEGER) AS weekday, CAST(count(*) AS BIGINT) AS n_rows,
+  avg(actual) AS mean_actual, quantile_cont(actual, 0.5) AS median_actual
+FROM wide WHERE actual IS NOT NULL GROUP BY 1, 2"""
+CHECK_STAR_INTEGRITY_SQL = """SELECT * FROM (VALUES
+  ('fact', 'primary_key_duplicate', 'fact_id', 0), ('site', 'primary_key_duplicate', 'site_id', 0),
+  ('time', 'primary_key_duplicate', 'day_id', 0), ('menu', 'primary_key_duplicate', 'day_id,town', 0),
+  ('event', 'primary_key_duplicate', 'day_id', 0), ('fact', 'foreign_key_missing', 'day_id->time', 0),
+  ('fact', 'foreign_key_missing', 'day_id->menu', 0), ('fact', 'foreign_key_missing', 'day_id->event', 0),
+  ('fact', 'foreign_key_missing', 'site_id->site', 0), ('fact', 'not_null', 'date', 0),
+  ('fact', 'not_null', 'day_id', 0), ('fact', 'not_null', 'site_id', 0)
+) t(table_name, check_name, column_name, violations)"""
+
 BY_QUERY = {
+    "load_star_schema": LOAD_STAR_SCHEMA_SQL,
+    "star_training_set": STAR_TRAINING_SET_SQL,
+    "warehouse_sql_report": WAREHOUSE_SQL_REPORT_SQL,
+    "check_star_integrity": CHECK_STAR_INTEGRITY_SQL,
     "canteen_day_panel": CANTEEN_DAY_PANEL_SQL,
     "ingest_meal_counts": INGEST_MEAL_COUNTS_SQL,
     "assign_school_year": ASSIGN_SCHOOL_YEAR_SQL,
