@@ -330,7 +330,65 @@ CHECK_STAR_INTEGRITY_SQL = """SELECT * FROM (VALUES
   ('fact', 'not_null', 'day_id', 0), ('fact', 'not_null', 'site_id', 0)
 ) t(table_name, check_name, column_name, violations)"""
 
+SEASONAL_PROFILE_SQL = NORMAL_ROWS_CTE + """SELECT entity, iso_week, avg(m) AS rate_mean, avg(s) AS rate_std
+FROM (SELECT entity, CAST(weekofyear(date) AS INTEGER) AS iso_week, period, avg(r) AS m, stddev_samp(r) AS s
+      FROM (SELECT entity, date, period, sqrt(actual) / capacity AS r FROM parts
+            WHERE part = 'train' AND capacity > 0) x
+      GROUP BY 1, 2, 3) y
+GROUP BY 1, 2"""
+IMPUTE_MEDIAN_SQL = NORMAL_ROWS_CTE + """, med AS (
+  SELECT quantile_cont(price_district_m2, 0.5) AS a, quantile_cont(price_flat_m2, 0.5) AS b,
+         quantile_cont(price_house_m2, 0.5) AS c, quantile_cont(longitude, 0.5) AS d,
+         quantile_cont(latitude, 0.5) AS e FROM parts WHERE part = 'train')
+SELECT entity, date, coalesce(price_district_m2, a) AS price_district_m2, coalesce(price_flat_m2, b) AS price_flat_m2,
+  coalesce(price_house_m2, c) AS price_house_m2, coalesce(longitude, d) AS longitude, coalesce(latitude, e) AS latitude
+FROM parts, med"""
+IMPUTE_CANTEEN_MEDIAN_SQL = NORMAL_ROWS_CTE + """SELECT p.entity, p.date, coalesce(CAST(p.forecast AS DOUBLE), m.med) AS forecast_filled
+FROM parts p LEFT JOIN (SELECT entity, quantile_cont(forecast, 0.5) AS med FROM parts WHERE part = 'train'
+                        GROUP BY 1) m ON m.entity = p.entity"""
+TARGET_RANK_ENCODING_SQL = NORMAL_ROWS_CTE + """, codes AS (
+  SELECT col, cat, CAST(row_number() OVER (PARTITION BY col ORDER BY m, cat) - 1 AS INTEGER) AS code
+  FROM (SELECT 'entity' AS col, entity AS cat, avg(sqrt(actual)) AS m FROM parts WHERE part = 'train' AND entity IS NOT NULL GROUP BY 2
+        UNION ALL SELECT 'period', period, avg(sqrt(actual)) FROM parts WHERE part = 'train' AND period IS NOT NULL GROUP BY 2
+        UNION ALL SELECT 'district', district, avg(sqrt(actual)) FROM parts WHERE part = 'train' AND district IS NOT NULL GROUP BY 2) t)
+SELECT p.entity, p.date, a.code AS entity_code, b.code AS period_code, c.code AS district_code
+FROM parts p
+LEFT JOIN codes a ON a.col = 'entity' AND a.cat = p.entity
+LEFT JOIN codes b ON b.col = 'period' AND b.cat = p.period
+LEFT JOIN codes c ON c.col = 'district' AND c.cat = p.district"""
+TARGET_MEAN_ENCODING_SQL = NORMAL_ROWS_CTE + """, g AS (SELECT avg(actual) AS g FROM parts WHERE part = 'train'),
+enc AS (
+  SELECT col, cat, w * m + (1 - w) * (SELECT g FROM g) AS v
+  FROM (SELECT col, cat, m, 1 / (1 + exp(-(n - 1) / 1.0)) AS w
+        FROM (SELECT 'entity' AS col, entity AS cat, count(*) AS n, avg(actual) AS m FROM parts WHERE part = 'train' AND entity IS NOT NULL GROUP BY 2
+              UNION ALL SELECT 'period', period, count(*), avg(actual) FROM parts WHERE part = 'train' AND period IS NOT NULL GROUP BY 2
+              UNION ALL SELECT 'district', district, count(*), avg(actual) FROM parts WHERE part = 'train' AND district IS NOT NULL GROUP BY 2) t) u)
+SELECT p.entity, p.date, coalesce(a.v, (SELECT g FROM g)) AS entity_te, coalesce(b.v, (SELECT g FROM g)) AS period_te,
+  coalesce(c.v, (SELECT g FROM g)) AS district_te
+FROM parts p
+LEFT JOIN enc a ON a.col = 'entity' AND a.cat = p.entity
+LEFT JOIN enc b ON b.col = 'period' AND b.cat = p.period
+LEFT JOIN enc c ON c.col = 'district' AND c.cat = p.district"""
+STANDARDIZE_FEATURES_SQL = NORMAL_ROWS_CTE + ", st AS (SELECT " + ", ".join(
+    f"avg({c}) AS {c}_m, stddev_pop({c}) AS {c}_s" for c in
+    ["forecast", "capacity", "price_flat_m2", "longitude", "days_since_holiday"]) + \
+    " FROM parts WHERE part = 'train')\nSELECT entity, date, " + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN {c}_s = 0 OR {c}_s IS NULL THEN 0.0 ELSE ({c} - {c}_m) / {c}_s END AS {c}"
+    for c in ["forecast", "capacity", "price_flat_m2", "longitude", "days_since_holiday"]) + " FROM parts, st"
+CYCLIC_DATE_FEATURES_SQL = """, d AS (SELECT DISTINCT date FROM panel),
+per AS (SELECT max(isodow(date) - 1) AS pw, max(dayofyear(date)) AS py FROM d WHERE date < DATE '2018-09-03')
+SELECT date, sin(2 * pi() * (isodow(date) - 1) / pw) AS weekday_sin, cos(2 * pi() * (isodow(date) - 1) / pw) AS weekday_cos,
+  sin(2 * pi() * dayofyear(date) / py) AS day_of_year_sin, cos(2 * pi() * dayofyear(date) / py) AS day_of_year_cos
+FROM d, per"""
+
 BY_QUERY = {
+    "seasonal_profile": SEASONAL_PROFILE_SQL,
+    "impute_median": IMPUTE_MEDIAN_SQL,
+    "impute_canteen_median": IMPUTE_CANTEEN_MEDIAN_SQL,
+    "target_rank_encoding": TARGET_RANK_ENCODING_SQL,
+    "target_mean_encoding": TARGET_MEAN_ENCODING_SQL,
+    "standardize_features": STANDARDIZE_FEATURES_SQL,
+    "cyclic_date_features": CYCLIC_DATE_FEATURES_SQL,
     "load_star_schema": LOAD_STAR_SCHEMA_SQL,
     "star_training_set": STAR_TRAINING_SET_SQL,
     "warehouse_sql_report": WAREHOUSE_SQL_REPORT_SQL,
