@@ -109,7 +109,8 @@ def knn_regression(train: DataFrame, query: DataFrame, features: Sequence[str],
     pending = qs
     size = cell
     while True:
-        cellc = lambda prefix: F.array(*[F.floor(F.col(f"{prefix}{c}") / size).cast("long") for c in feats])
+        def cellc(prefix, size=size):
+            return F.array(*[F.floor(F.col(f"{prefix}{c}") / size).cast("long") for c in feats])
         trc = tr.withColumn("_cell", cellc("t_"))
         qc = pending.withColumn("_off", F.explode(offsets)).withColumn(
             "_cell", F.zip_with(cellc(""), F.col("_off"), lambda a, b: a + b)).drop("_off")

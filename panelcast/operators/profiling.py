@@ -204,7 +204,10 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     long = df.select(F.explode(F.array(*parts)).alias("p")).select("p.*").filter(F.col("x").isNotNull())
     bounds = long.groupBy("column_name").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     bounds = bounds.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    edge = lambda i: F.col("lo") + (i - 1) * F.col("w")
+
+    def edge(i):
+        return F.col("lo") + (i - 1) * F.col("w")
+
     raw = F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")) + 1, F.lit(bins)).cast("int")
     binned = long.join(F.broadcast(bounds), ["column_name"]).withColumn(
         "bin", F.when(F.col("w") == 0, F.lit(1)).otherwise(raw))

@@ -89,7 +89,10 @@ def missing_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_crosses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Crossed categories ``a_b`` for each pair of categorical columns."""
     wide = etl.wide_table(spark, source_dir)
-    txt = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("missing"))
+
+    def txt(c):
+        return F.coalesce(F.col(c).cast("string"), F.lit("missing"))
+
     pairs = [(a, b) for i, a in enumerate(CATEGORICAL) for b in CATEGORICAL[i + 1:]]
     return wide.select("entity", "date", *[F.concat_ws("_", txt(a), txt(b)).alias(f"{a}_{b}")
                                            for a, b in pairs])

@@ -1,13 +1,16 @@
 import os
+import sys
 import tempfile
 
 import pytest
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 from panelcast.session import build_session
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +18,8 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="panelcast-test-ckpt-")
     session = build_session("panelcast-tests", master="local[4]", shuffle_partitions=4,
                             **{"spark.checkpoint.dir": ckpt,
-                               "spark.driver.memory": "4g"})
+                               "spark.driver.memory": "4g",
+                               "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
