@@ -80,61 +80,83 @@ def linear_prediction(features: Sequence[str], coef: Sequence[float]) -> Column:
 
 def knn_regression(train: DataFrame, query: DataFrame, features: Sequence[str], target: str,
                    keys: Sequence[str], k: int = 5, weights: str = "uniform",
-                   cell: float | None = None, out: str = "prediction") -> DataFrame:
+                   levels: int = 14, out: str = "prediction") -> DataFrame:
     """Exact k-nearest-neighbour regression (Euclidean, features as given).
 
     ``train`` holds ``keys``, ``features`` and ``target``; ``query`` holds
     ``keys`` and ``features``. Equal distances go to the smaller training key.
     The prediction is the mean target of the neighbours (``weights='distance'``:
     weighted by 1/distance, an exact match taking the matching mean alone).
+
+    Both sides are placed on a hierarchy of square grids (cell side doubling
+    per level). Each query takes the finest level whose own cell holds at
+    least ``k`` training rows; the k-th distance among those rows bounds the
+    true k-th distance from above. All rows within that bound lie in the 3^d
+    cells around the query at a level whose side is at least the bound, so one
+    equi-join on (level, cell) finds the exact neighbours. Dense regions use
+    fine cells and sparse ones coarse cells, so the candidate pairs stay near
+    ``3^d·k`` per query instead of growing with the densest cell.
     """
     feats = list(features)
     d = len(feats)
-    tr = train.select(*[F.col(c).alias(f"t_{c}") for c in keys], *[F.col(c).cast("double").alias(f"t_{c}") for c in feats],
-                      F.col(target).cast("double").alias("_y"))
-    tr = checkpoint(tr)
-    qs = query.select(*keys, *[F.col(c).cast("double").alias(c) for c in feats])
-    if cell is None:
-        st = tr.agg(F.count(F.lit(1)).alias("n"),
-                    *[(F.max(f"t_{c}") - F.min(f"t_{c}")).alias(c) for c in feats]).first()
-        spans = [max(st[c] or 0.0, 1e-9) for c in feats]
-        vol = float(np.prod(spans)) * k / max(st["n"], 1)
-        cell = max(vol ** (1.0 / d), max(spans) / 1e6)
-        full = max(spans)
-    else:
-        full = float("inf")
+    keys = list(keys)
+    tk = [f"t_{c}" for c in keys]
+    tr = train.select(*[F.col(c).alias(f"t_{c}") for c in keys],
+                      *[F.col(c).cast("double").alias(f"t_{c}") for c in feats],
+                      F.col(target).cast("double").alias("_y")).dropna(subset=[f"t_{c}" for c in feats])
+    qs = query.select(*keys, *[F.col(c).cast("double").alias(c) for c in feats]).dropna(subset=feats)
+    tr, qs = checkpoint(tr), checkpoint(qs)
+    box = tr.agg(*[F.min(f"t_{c}").alias(f"lo_{c}") for c in feats],
+                 *[F.max(f"t_{c}").alias(f"hi_{c}") for c in feats]).first()
+    qbox = qs.agg(*[F.min(c).alias(f"lo_{c}") for c in feats], *[F.max(c).alias(f"hi_{c}") for c in feats]).first()
+    lo = {c: min(v for v in (box[f"lo_{c}"], qbox[f"lo_{c}"]) if v is not None) for c in feats}
+    hi = {c: max(v for v in (box[f"hi_{c}"], qbox[f"hi_{c}"]) if v is not None) for c in feats}
+    span = max(max(hi[c] - lo[c] for c in feats), 1e-9) * 1.001
+    top = levels - 1
+    base = span / (2 ** top)
+    lvl = F.col("_lvl")
+
+    def side(level):
+        return F.lit(base) * F.pow(F.lit(2.0), level.cast("double"))
+
+    def cells(prefix, level):
+        return F.array(*[F.floor((F.col(f"{prefix}{c}") - F.lit(lo[c])) / side(level)).cast("long") for c in feats])
+
+    def dist():
+        sq = [(F.col(c) - F.col(f"t_{c}")) ** 2 for c in feats]
+        total = sq[0]
+        for x in sq[1:]:
+            total = total + x
+        return F.sqrt(total)
+
+    all_levels = F.explode(F.sequence(F.lit(0), F.lit(top)))
+    tr_cells = checkpoint(tr.withColumn("_lvl", all_levels).withColumn("_cell", cells("t_", lvl)))
+    counts = tr_cells.groupBy("_lvl", "_cell").agg(F.count(F.lit(1)).alias("_n"))
+    q_levels = qs.withColumn("_lvl", all_levels).withColumn("_cell", cells("", lvl))
+    start = (q_levels.join(counts.filter(F.col("_n") >= k), ["_lvl", "_cell"])
+             .groupBy(*keys).agg(F.min("_lvl").alias("_lvl")))
+    own = qs.join(start, keys).withColumn("_cell", cells("", lvl))
+    w = Window.partitionBy(*keys).orderBy("_dist", *tk)
+    bound = (own.join(tr_cells, ["_lvl", "_cell"]).withColumn("_dist", dist())
+             .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == k)
+             .select(*keys, "_lvl", F.col("_dist").alias("_bound")))
+    search = qs.join(bound, keys).withColumn(
+        "_lvl", F.when(F.col("_bound") <= side(lvl), lvl).otherwise(F.least(lvl + 1, F.lit(top))))
     offsets = F.array(*[F.array(*[F.lit(o) for o in combo]) for combo in
                         np.array(np.meshgrid(*[[-1, 0, 1]] * d)).T.reshape(-1, d).tolist()])
-    done = None
-    pending = qs
-    size = cell
-    while True:
-        def cellc(prefix, size=size):
-            return F.array(*[F.floor(F.col(f"{prefix}{c}") / size).cast("long") for c in feats])
-        trc = tr.withColumn("_cell", cellc("t_"))
-        qc = pending.withColumn("_off", F.explode(offsets)).withColumn(
-            "_cell", F.zip_with(cellc(""), F.col("_off"), lambda a, b: a + b)).drop("_off")
-        pairs = qc.join(trc, ["_cell"])
-        dist = F.sqrt(sum(((F.col(c) - F.col(f"t_{c}")) ** 2 for c in feats[1:]), (F.col(feats[0]) - F.col(f"t_{feats[0]}")) ** 2))
-        pairs = pairs.withColumn("_dist", dist)
-        w = Window.partitionBy(*keys).orderBy("_dist", *[f"t_{c}" for c in keys])
-        top = pairs.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
-        top = checkpoint(top.select(*keys, "_rank", "_dist", "_y"))
-        kth = top.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"), F.max("_dist").alias("_dk"))
-        final = size >= full * 2
-        ok = kth.filter(F.lit(final) | ((F.col("_cnt") >= k) & (F.col("_dk") < size))).select(*keys)
-        resolved = top.join(ok, list(keys), "left_semi")
-        done = resolved if done is None else done.unionByName(resolved)
-        pending = checkpoint(pending.join(ok, list(keys), "left_anti"))
-        if final or pending.limit(1).count() == 0:
-            break
-        size *= 2
+    near = (search.withColumn("_off", F.explode(offsets))
+            .withColumn("_cell", F.zip_with(cells("", lvl), F.col("_off"), lambda a, b: a + b)).drop("_off"))
+    pairs = near.join(tr_cells, ["_lvl", "_cell"]).withColumn("_dist", dist()) \
+        .filter(F.col("_dist") <= F.col("_bound"))
+    done = pairs.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k) \
+        .select(*keys, "_rank", "_dist", "_y")
     if weights == "distance":
         exact = F.max((F.col("_dist") == 0).cast("int"))
         agg = done.groupBy(*keys).agg(
             exact.alias("_exact"),
             F.avg(F.when(F.col("_dist") == 0, F.col("_y"))).alias("_ey"),
-            (F.sum(F.col("_y") / F.col("_dist")) / F.sum(1 / F.col("_dist"))).alias("_wy"))
+            F.try_divide(F.sum(F.try_divide(F.col("_y"), F.col("_dist"))),
+                         F.sum(F.try_divide(F.lit(1.0), F.col("_dist")))).alias("_wy"))
         pred = F.when(F.col("_exact") == 1, F.col("_ey")).otherwise(F.col("_wy"))
         return agg.select(*keys, pred.alias(out))
     return done.groupBy(*keys).agg(F.avg("_y").alias(out))

@@ -160,9 +160,12 @@ def _holdout_output(pred: DataFrame, col: str = "_out") -> DataFrame:
     return pred.select(*KEYS, "actual", (F.col(col) * F.col(col)).alias("prediction"))
 
 
-def fit_quantile_boosting(spark: SparkSession, source_dir: str, alpha: float = 0.9, rounds: int = 150,
-                          rate: float = 0.1) -> DataFrame:
-    """The pinball-loss boosted trees on the four inputs; holdout predictions."""
+def fit_quantile_boosting(spark: SparkSession, source_dir: str, alpha: float = 0.9, rounds: int = 40,
+                          rate: float = 0.3) -> DataFrame:
+    """The pinball-loss boosted trees on the four inputs; holdout predictions.
+
+    Each round costs a tree fit and a leaf-quantile pass, so the default trades
+    the reference's 150 rounds at rate 0.1 for 40 rounds at rate 0.3."""
     rows = model_rows(spark, source_dir)
     model = mdl.fit_quantile_boosting(_train(rows), INPUTS, "y", alpha, rounds, 3, rate, seed=42)
     return _holdout_output(_holdout(rows).withColumn("_out", model.raw_prediction()))
