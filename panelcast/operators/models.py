@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
@@ -240,6 +241,59 @@ def tree_expression(nodes: list[dict], features: Sequence[str], leaf_values: dic
     return build(0)
 
 
+JVM_TREE_LIMIT = 40
+
+
+def tree_arrays(nodes: list[dict]) -> tuple[np.ndarray, ...]:
+    """Node arrays (feature, threshold, left, right, value, is_leaf); a leaf points to itself."""
+    n = len(nodes)
+    feat, thr = np.zeros(n, dtype=np.int64), np.zeros(n)
+    left, right = np.arange(n), np.arange(n)
+    value, leaf = np.zeros(n), np.ones(n, dtype=bool)
+    for nd in nodes:
+        i = nd["id"]
+        value[i] = nd.get("value", 0.0)
+        if "feature" in nd:
+            feat[i], thr[i], left[i], right[i], leaf[i] = nd["feature"], nd["threshold"], nd["left"], nd["right"], False
+    return feat, thr, left, right, value, leaf
+
+
+def ensemble_udf(trees: list[list[dict]], init: float, rate: float):
+    """A pandas UDF adding ``init + rate·Σ tree(x)`` over the feature columns."""
+    arrays = [tree_arrays(t) for t in trees]
+    depth = max((len(t) for t in trees), default=1)
+
+    def score(batch: pd.DataFrame) -> pd.Series:
+        x = batch.to_numpy(dtype=float, na_value=np.nan)
+        rows = np.arange(len(x))
+        out = np.full(len(x), float(init))
+        for feat, thr, left, right, value, leaf in arrays:
+            node = np.zeros(len(x), dtype=np.int64)
+            for _ in range(depth):
+                if leaf[node].all():
+                    break
+                go_left = x[rows, feat[node]] <= thr[node]
+                node = np.where(leaf[node], node, np.where(go_left, left[node], right[node]))
+            out += rate * value[node]
+        return pd.Series(out)
+
+    udf = F.pandas_udf(score, "double")
+
+    def apply(*cols: Column) -> Column:
+        return udf(F.struct(*[c.alias(f"f{i}") for i, c in enumerate(cols)]))
+
+    return apply
+
+
+def balanced_sum(terms: list[Column]) -> Column:
+    """``terms[0] + terms[1] + ...`` as a balanced tree of additions."""
+    if not terms:
+        return F.lit(0.0)
+    while len(terms) > 1:
+        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    return terms[0]
+
+
 @dataclass
 class QuantileBoostingModel:
     """A fitted quantile-boosting ensemble: start value, step and trees as data."""
@@ -250,11 +304,17 @@ class QuantileBoostingModel:
     trees: list[list[dict]] = field(default_factory=list)
 
     def raw_prediction(self) -> Column:
-        """The model output as one JVM expression over the feature columns."""
-        out = F.lit(self.init)
-        for nodes in self.trees:
-            out = out + F.lit(self.rate) * tree_expression(nodes, self.features)
-        return out
+        """The model output as a column over the feature columns.
+
+        Up to ``JVM_TREE_LIMIT`` trees it is one JVM expression (a balanced sum
+        of ``CASE`` trees, inside whole-stage codegen). Larger ensembles would
+        generate more code than the JVM compiles in one method, so they are
+        walked by an Arrow-batched pandas UDF with vectorised numpy steps."""
+        if len(self.trees) <= JVM_TREE_LIMIT:
+            return F.lit(self.init) + F.lit(self.rate) * balanced_sum(
+                [tree_expression(nodes, self.features) for nodes in self.trees])
+        return ensemble_udf(self.trees, self.init, self.rate)(
+            *[F.col(c).cast("double") for c in self.features])
 
     def to_json(self) -> str:
         return json.dumps({"features": self.features, "alpha": self.alpha, "init": self.init,
