@@ -381,7 +381,17 @@ SELECT date, sin(2 * pi() * (isodow(date) - 1) / pw) AS weekday_sin, cos(2 * pi(
   sin(2 * pi() * dayofyear(date) / py) AS day_of_year_sin, cos(2 * pi() * dayofyear(date) / py) AS day_of_year_cos
 FROM d, per"""
 
+# Class sizes of strike-flagged wide rows after growing every class to the largest one.
+OVERSAMPLE_CLASSES_SQL = """, cls AS (SELECT strike, count(*) AS n FROM wide WHERE strike IS NOT NULL GROUP BY strike)
+SELECT CAST(strike AS INTEGER) AS strike, CAST(n AS BIGINT) AS n_before,
+       CAST((SELECT max(n) FROM cls) AS BIGINT) AS n_after,
+       CAST((SELECT max(n) FROM cls) // n + CASE WHEN (SELECT max(n) FROM cls) % n > 0 THEN 1 ELSE 0 END AS BIGINT)
+         AS max_copies,
+       CAST((SELECT max(n) FROM cls) // n AS BIGINT) AS min_copies
+FROM cls"""
+
 BY_QUERY = {
+    "oversample_classes": OVERSAMPLE_CLASSES_SQL,
     "seasonal_profile": SEASONAL_PROFILE_SQL,
     "impute_median": IMPUTE_MEDIAN_SQL,
     "impute_canteen_median": IMPUTE_CANTEEN_MEDIAN_SQL,
