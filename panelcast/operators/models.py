@@ -345,7 +345,8 @@ def fit_quantile_boosting(train: DataFrame, features: Sequence[str], label: str,
     cur = checkpoint(data.withColumn("_f", F.lit(float(init))))
     cur.cache()
     for m in range(rounds):
-        grad = cur.withColumn("_g", F.when(F.col("_y") > F.col("_f"), F.lit(alpha)).otherwise(F.lit(alpha - 1)))
+        grad = cur.select("_vec", F.when(F.col("_y") > F.col("_f"), F.lit(alpha)).otherwise(F.lit(alpha - 1))
+                          .alias("_g"))
         dt = DecisionTreeRegressor(featuresCol="_vec", labelCol="_g", maxDepth=max_depth, seed=seed + m,
                                    minInstancesPerNode=min_rows, maxBins=64)
         nodes = tree_from_mllib(dt.fit(grad)._java_obj)

@@ -188,7 +188,7 @@ def event_calendar(spark: SparkSession, source_dir: str, clean: DataFrame | None
 def build_event_calendar(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the event table and return it read back."""
     out_dir = out_dir or job_dir(spark, "build_event_calendar")
-    event_calendar(spark, source_dir).write.mode("overwrite").parquet(f"{out_dir}/event_table")
+    event_calendar(spark, source_dir).write.mode("errorifexists").parquet(f"{out_dir}/event_table")
     return spark.read.parquet(f"{out_dir}/event_table")
 
 
@@ -266,8 +266,8 @@ def build_attendance_wide(spark: SparkSession, source_dir: str, out_dir: str | N
     """The extract-and-transform job: write the event table and the wide table,
     return the wide table read back."""
     out_dir = out_dir or job_dir(spark, "build_attendance_wide")
-    event_calendar(spark, source_dir).write.mode("overwrite").parquet(f"{out_dir}/event_table")
-    wide_frame(spark, source_dir).write.mode("overwrite").parquet(f"{out_dir}/wide")
+    event_calendar(spark, source_dir).write.mode("errorifexists").parquet(f"{out_dir}/event_table")
+    wide_frame(spark, source_dir).write.mode("errorifexists").parquet(f"{out_dir}/wide")
     return spark.read.parquet(f"{out_dir}/wide")
 
 
@@ -275,5 +275,5 @@ def wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wide table, written once to a new folder and read back, so jobs
     that use it several times do not recompute the extract-and-transform."""
     out_dir = job_dir(spark, "wide")
-    wide_frame(spark, source_dir).write.mode("overwrite").parquet(f"{out_dir}/wide")
+    wide_frame(spark, source_dir).write.mode("errorifexists").parquet(f"{out_dir}/wide")
     return spark.read.parquet(f"{out_dir}/wide")

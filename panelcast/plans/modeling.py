@@ -144,7 +144,7 @@ def grid_search_time_folds(spark: SparkSession, source_dir: str, lambdas=(0.0, 0
         coef = linear_coefficients(rows, {"best": best})["best"]
         out_dir = out_dir or job_dir(spark, "grid_search_time_folds")
         spark.createDataFrame([(best, t, float(v)) for t, v in zip(["intercept", *INPUTS], coef)],
-                              "lambda double, term string, coef double").write.mode("overwrite").parquet(
+                              "lambda double, term string, coef double").write.mode("errorifexists").parquet(
             f"{out_dir}/refit")
     return spark.createDataFrame([(lam, r, lam == best) for lam, r in results],
                                  "lambda double, mean_rmse double, best boolean")

@@ -53,11 +53,12 @@ def clean_feed(raw: DataFrame) -> DataFrame:
 
 
 def write_clean_feed(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Overwrite ``out_dir/clean_feed`` and ``out_dir/quarantine``; return the
+    """Write ``out_dir/clean_feed`` and ``out_dir/quarantine`` as a full refresh
+    into a new folder (an existing one is refused, never deleted); return the
     clean feed read back. Rerunning on the same input writes the same rows."""
     kept = latest_reports(raw)
-    kept.write.mode("overwrite").parquet(f"{out_dir}/kept_reports")
+    kept.write.mode("errorifexists").parquet(f"{out_dir}/kept_reports")
     kept = spark.read.parquet(f"{out_dir}/kept_reports")
-    quarantine_rows(kept).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    normalise_reports(kept).write.mode("overwrite").parquet(f"{out_dir}/clean_feed")
+    quarantine_rows(kept).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    normalise_reports(kept).write.mode("errorifexists").parquet(f"{out_dir}/clean_feed")
     return spark.read.parquet(f"{out_dir}/clean_feed")

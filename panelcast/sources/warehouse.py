@@ -15,22 +15,23 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def write_staging(df: DataFrame, schema: T.StructType, path: str, partition_by: str = "year") -> DataFrame:
     """Full refresh of a typed table partitioned by ``partition_by``; returns it read back.
 
-    The write replaces every partition, so running it twice leaves the same
-    table as running it once.
+    Each refresh writes a complete new table at a new ``path`` (an existing
+    folder is refused, never deleted), so running it twice on the same input
+    gives the same table twice.
     """
     typed = conform(df, schema)
     (typed.repartition(partition_by).sortWithinPartitions(partition_by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .write.mode("errorifexists")
      .partitionBy(partition_by).parquet(path))
     return df.sparkSession.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Overwrite one Parquet table per entry below ``root``; return their paths."""
+    """Write one Parquet table per entry below ``root`` (new folders); return their paths."""
     paths = {}
     for name, df in tables.items():
         path = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
 
