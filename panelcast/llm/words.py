@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow.compute as pc
 from pandas.util import hash_array
 
 #: Regular expression of one word, for SQL functions.
@@ -63,3 +64,15 @@ def inside(starts: np.ndarray, width: int) -> np.ndarray:
         at = at[(at >= 0) & (at < len(ok))]
         ok[at] = False
     return np.flatnonzero(ok)
+
+
+def portions(table, text_col: str, limit: int = 1 << 22):
+    """Slices of an Arrow table or batch with about ``limit`` bytes of text each, so
+    that a batch of long texts doesn't fill a worker's memory with words."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(table[text_col]), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < table.num_rows:
+        done = sizes[at - 1] if at else 0
+        to = max(int(np.searchsorted(sizes, done + limit, "right")), at + 1)
+        yield table.slice(at, to - at)
+        at = to
