@@ -189,7 +189,8 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: st
                        (F.col("own") > F.col("other")).cast("int").alias("side"),
                        "id", "n_grams", "copies", "grams"))
     path = job_dir(spark, "gram-links")
-    members.groupBy("component", "row", "col").applyInArrow(
+    # Dealt anew, as the join leaves all blocks of a group in one task.
+    members.repartition("component", "row", "col").groupBy("component", "row", "col").applyInArrow(
         _linked(percent), "a long, b long, n_links long").write.parquet(path)
     links = spark.read.parquet(path)
 
