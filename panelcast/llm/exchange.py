@@ -42,6 +42,21 @@ Answer = Callable[[np.ndarray, np.ndarray | None], np.ndarray]
 Use = Callable[[list, list, np.ndarray], dict]
 
 
+def pack(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second bytes and so on.
+
+    Sorted keys and small counts have bytes that hardly change; side by side, these
+    shrink to little when the shuffle compresses them.
+    """
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpack(packed: pa.BinaryScalar, kind: np.dtype) -> np.ndarray:
+    kind = np.dtype(kind)
+    planes = np.frombuffer(packed.as_buffer(), dtype=np.uint8).reshape(kind.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def first_holder(keys: np.ndarray, counts: np.ndarray | None) -> np.ndarray:
     """1 where a key comes from the first block that holds it, else 0."""
     out = np.zeros(len(keys), dtype=np.uint8)
@@ -101,30 +116,29 @@ def ask_corpus(docs: DataFrame, ask: Ask, answer: Answer, use: Use, schema: str,
         return pa.table({
             BLOCK: pa.array([table[BLOCK][0].as_py()] * len(full), pa.float64()),
             PART: pa.array(full, pa.int32()),
-            "keys": pa.array([packed[edges[p]:edges[p + 1]].tobytes() for p in full], pa.binary()),
+            "keys": pa.array([pack(packed[edges[p]:edges[p + 1]]) for p in full], pa.binary()),
             "counts": pa.array([None if counts is None else
-                                counts[edges[p]:edges[p + 1]].astype(np.uint32).tobytes()
+                                pack(counts[edges[p]:edges[p + 1]].astype(np.uint32))
                                 for p in full], pa.binary()),
         })
 
     def reply(table: pa.Table) -> pa.Table:
         table = table.sort_by(BLOCK)
-        keys = [np.frombuffer(k.as_buffer(), dtype=key_type) for k in table["keys"]]
+        keys = [unpack(k, key_type) for k in table["keys"]]
         counts = None
         if table["counts"].null_count == 0:
-            counts = np.concatenate([np.frombuffer(c.as_buffer(), dtype=np.uint32)
-                                     for c in table["counts"]])
+            counts = np.concatenate([unpack(c, np.uint32) for c in table["counts"]])
         answers = answer(np.concatenate(keys), counts)
         ends = np.cumsum([len(k) for k in keys])
         return pa.table({
             BLOCK: table[BLOCK], PART: table[PART],
-            "answers": pa.array([a.tobytes() for a in np.split(answers, ends[:-1])], pa.binary()),
+            "answers": pa.array([pack(a) for a in np.split(answers, ends[:-1])], pa.binary()),
             "kind": pa.array([answers.dtype.str] * len(keys)),
         })
 
     def finish(table: pa.Table, answered: pa.Table) -> pa.Table:
         answered = answered.sort_by(PART)
-        answers = [np.frombuffer(a.as_buffer(), dtype=k.as_py())
+        answers = [unpack(a, k.as_py())
                    for a, k in zip(answered["answers"], answered["kind"])]
         got = np.concatenate(answers) if answers else np.zeros(0, dtype=np.uint8)
         return pa.table(use(*rows_of(table), got))
