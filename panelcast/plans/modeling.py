@@ -248,7 +248,7 @@ def random_search(spark: SparkSession, source_dir: str, n: int = 50, seed: int =
             score = _fold_rmse(rows, lambda: _estimator(s))
             out.append((i + 1, s["family"], str(s), score, time.time() - t, "ok"))
         except Exception as e:  # a failed setting is reported, not raised
-            out.append((i + 1, s["family"], str(s), None, time.time() - t, f"error: {e}"[:500]))
+            out.append((i + 1, s["family"], str(s), None, time.time() - t, f"error: {e}"))
     df = spark.createDataFrame(out, "candidate int, family string, params string, mean_rmse double, "
                                     "fit_seconds double, status string")
     return df
@@ -276,7 +276,7 @@ def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
                 score = _fold_rmse(rows, make)
                 best = score if best is None else min(best, score)
             except Exception as e:  # a failed family scores -inf and keeps its error text
-                err = str(e)[:500]
+                err = str(e)
             secs += time.time() - t
         out.append((fam, best, float(secs), len(makers), err))
     df = spark.createDataFrame(out, "family string, best_rmse double, fit_seconds double, candidates int, error string")

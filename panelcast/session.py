@@ -19,17 +19,16 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app: str = "panelcast", master: str | None = None,
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Return a session with the settings the jobs rely on.
 
     ANSI mode, UTC session time, AQE with skew-join handling, and a checkpoint
-    folder. Extra ``conf`` entries are passed through unchanged.
+    folder. Without ``shuffle_partitions`` the cluster's own setting holds. Extra ``conf`` entries are passed through unchanged.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     settings = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -38,6 +37,8 @@ def build_session(app: str = "panelcast", master: str | None = None,
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)

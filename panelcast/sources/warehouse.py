@@ -17,10 +17,10 @@ def write_staging(df: DataFrame, schema: T.StructType, path: str, partition_by:
 
     Each refresh writes a complete new table at a new ``path`` (an existing
     folder is refused, never deleted), so running it twice on the same input
-    gives the same table twice.
+    gives the same table twice. Large partitions are split over tasks and files.
     """
     typed = conform(df, schema)
-    (typed.repartition(partition_by).sortWithinPartitions(partition_by)
+    (typed.hint("rebalance", partition_by).sortWithinPartitions(partition_by)
      .write.mode("errorifexists")
      .partitionBy(partition_by).parquet(path))
     return df.sparkSession.read.schema(schema).parquet(path).select(*schema.fieldNames())
