@@ -47,8 +47,7 @@ def test_mix_meets_targets(spark):
     rows = [(i, "x " * random.randrange(1, 60), "abcd"[min(i % 7, 3)] if i % 11 else None) for i in range(3000)]
     docs = spark.createDataFrame([*rows, (3000, None, "e")], "doc_id long, text string, source string")
     out = repetitions(docs).collect()
-    assert out == repetitions(docs.repartition(7)).sort("doc_id").collect() or sorted(out) == sorted(
-        repetitions(docs.repartition(7)).collect())
+    assert sorted(out) == sorted(repetitions(docs.repartition(7)).collect())
     of = {i: s for i, _, s in rows} | {3000: "e"}
     size, taken, target = Counter(), Counter(), {}
     for r in out:
