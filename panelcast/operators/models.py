@@ -106,6 +106,9 @@ def knn_regression(train: DataFrame, query: DataFrame, features: Sequence[str],
                       *[F.col(c).cast("double").alias(f"t_{c}") for c in feats],
                       F.col(target).cast("double").alias("_y")).dropna(subset=[f"t_{c}" for c in feats])
     qs = query.select(*keys, *[F.col(c).cast("double").alias(c) for c in feats]).dropna(subset=feats)
+    # Of equal points only the k with the smallest keys can be neighbours.
+    equal = Window.partitionBy(*[f"t_{c}" for c in feats]).orderBy(*tk)
+    tr = tr.withColumn("_same", F.row_number().over(equal)).filter(F.col("_same") <= k).drop("_same")
     tr, qs = checkpoint(tr), checkpoint(qs)
     box = tr.agg(*[F.min(f"t_{c}").alias(f"lo_{c}") for c in feats],
                  *[F.max(f"t_{c}").alias(f"hi_{c}") for c in feats]).first()
@@ -141,8 +144,9 @@ def knn_regression(train: DataFrame, query: DataFrame, features: Sequence[str],
     bound = (own.join(tr_cells, ["_lvl", "_cell"]).withColumn("_dist", dist())
              .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == k)
              .select(*keys, "_lvl", F.col("_dist").alias("_bound")))
+    higher = F.ceil(F.log2(F.col("_bound") / side(lvl))).cast("int")
     search = qs.join(bound, keys).withColumn(
-        "_lvl", F.when(F.col("_bound") <= side(lvl), lvl).otherwise(F.least(lvl + 1, F.lit(top))))
+        "_lvl", F.when(F.col("_bound") <= side(lvl), lvl).otherwise(F.least(lvl + higher, F.lit(top))))
     offsets = F.array(*[F.array(*[F.lit(o) for o in combo]) for combo in
                         np.array(np.meshgrid(*[[-1, 0, 1]] * d)).T.reshape(-1, d).tolist()])
     near = (search.withColumn("_off", F.explode(offsets))
@@ -342,8 +346,7 @@ def fit_quantile_boosting(train: DataFrame, features: Sequence[str], label: str,
     data = VectorAssembler(inputCols=feats, outputCol="_vec").transform(data)
     init = data.agg(F.percentile_approx("_y", alpha, 10000)).first()[0]
     model = QuantileBoostingModel(feats, alpha, float(init), rate)
-    cur = checkpoint(data.withColumn("_f", F.lit(float(init))))
-    cur.cache()
+    held = cur = checkpoint(data.withColumn("_f", F.lit(float(init)))).cache()
     for m in range(rounds):
         grad = cur.select("_vec", F.when(F.col("_y") > F.col("_f"), F.lit(alpha)).otherwise(F.lit(alpha - 1))
                           .alias("_g"))
@@ -357,11 +360,10 @@ def fit_quantile_boosting(train: DataFrame, features: Sequence[str], label: str,
             if "feature" not in n:
                 n["value"] = float(vals.get(n["id"], 0.0) or 0.0)
         model.trees.append(nodes)
-        nxt = cur.withColumn("_f", F.col("_f") + F.lit(rate) * tree_expression(nodes, feats))
+        cur = cur.withColumn("_f", F.col("_f") + F.lit(rate) * tree_expression(nodes, feats))
         if (m + 1) % checkpoint_every == 0:
-            nxt = checkpoint(nxt)
-            nxt.cache()
-            cur.unpersist()
-        cur = nxt
-    cur.unpersist()
+            cur = checkpoint(cur).cache()
+            held.unpersist()
+            held = cur
+    held.unpersist()
     return model

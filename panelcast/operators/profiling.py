@@ -2,25 +2,58 @@
 correlations, histograms, quantiles and box summaries.
 
 Each returns the table behind a chart. Whole-table statistics are single
-aggregates; exact quantiles rank values with range partitions (no group is
-collected into one task), then pick and interpolate the needed ranks.
+aggregates; exact quantiles count the rows of each distinct value, then take
+running sums over range partitions (no group is collected into one task).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from panelcast.operators.relational import attach_scalars, null_safe_join, row_numbers, sized_broadcast
+from panelcast.operators.relational import attach_scalars, null_safe_join, sized_broadcast
+from panelcast.session import checkpoint
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
            T.DoubleType, T.DecimalType)
 
 
+def value_ranks(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Distinct non-NULL values ``_v`` per group, how many rows have each (``_c``),
+    how many have it or a smaller one (``_end``), and the group's rows (``n``).
+
+    Rows are counted per value before anything is sorted, so a value that most
+    rows share costs no more than a rare one.
+    """
+    groups = list(groups)
+    values = (df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+              .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    placed = checkpoint(values.repartitionByRange(*groups, "_v").withColumn("_pid", F.spark_partition_id()))
+    blocks = placed.groupBy("_pid", *groups).agg(F.sum("_c").alias("_rows"))
+    group = Window.partitionBy(*groups)
+    blocks = blocks.select("_pid", *groups, F.sum("_rows").over(group).alias("n"),
+                           (F.sum("_rows").over(group.orderBy("_pid")) - F.col("_rows")).alias("_before"))
+    within = Window.partitionBy("_pid", *groups).orderBy("_v")
+    return null_safe_join(placed, sized_broadcast(blocks), ["_pid", *groups]).select(
+        *groups, "_v", "_c", (F.col("_before") + F.sum("_c").over(within)).alias("_end"), "n")
+
+
+def _quantiles(ranks: DataFrame, groups: Sequence[str], probs: dict[str, float]) -> DataFrame:
+    def at(rank):
+        return F.min(F.when(F.col("_end") > rank, F.col("_v")))
+
+    out = []
+    for name, p in probs.items():
+        pos = (F.col("n") - 1) * F.lit(float(p))
+        lo, hi = at(F.floor(pos)), at(F.ceil(pos))
+        out.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
+    return ranks.groupBy(*groups, "n").agg(*out)
+
+
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
                     probs: dict[str, float]) -> DataFrame:
     """Exact linear-interpolated quantiles per group (position ``(n-1)·p``).
@@ -28,30 +61,7 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     Returns one row per group with ``n`` and one column per entry of ``probs``.
     NULL values are skipped; NULL group keys form groups of their own.
     """
-    groups = list(groups)
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = row_numbers(vals, ["_v"], "_r", groups)
-    counts = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    wanted = counts
-    for name, p in probs.items():
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        wanted = (wanted.withColumn(f"_{name}_lo", F.floor(pos).cast("long") + 1)
-                  .withColumn(f"_{name}_hi", F.ceil(pos).cast("long") + 1)
-                  .withColumn(f"_{name}_w", pos - F.floor(pos)))
-    need = reduce(lambda a, b: a.unionByName(b), [
-        wanted.select(*groups, F.col(f"_{name}_{s}").alias("_r"))
-        for name in probs for s in ("lo", "hi")]).distinct()
-    picked = null_safe_join(ranked.select(*groups, "_r", "_v"), sized_broadcast(need),
-                             [*groups, "_r"])
-    out = wanted
-    for name in probs:
-        for s in ("lo", "hi"):
-            sel = picked.select(*groups, F.col("_r").alias(f"_{name}_{s}"),
-                                F.col("_v").alias(f"_{name}_{s}_v"))
-            out = null_safe_join(out, sel, [*groups, f"_{name}_{s}"])
-        lo, hi, w = F.col(f"_{name}_lo_v"), F.col(f"_{name}_hi_v"), F.col(f"_{name}_w")
-        out = out.withColumn(name, lo + w * (hi - lo))
-    return out.select(*groups, "n", *probs.keys())
+    return _quantiles(value_ranks(df, groups, value), groups, probs)
 
 
 def classify_columns(df: DataFrame, threshold: int = 30, skip: Sequence[str] = ()) -> DataFrame:
@@ -229,14 +239,14 @@ def box_summary(df: DataFrame, by: str | None, value: str) -> DataFrame:
     """Quartiles, 1.5·IQR whiskers and outlier counts, per group of ``by``
     (NULL a group) or overall when ``by`` is None."""
     groups = [by] if by else []
-    vals = df.select(*groups, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    q = exact_quantiles(vals, groups, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    ranks = value_ranks(df, groups, value)
+    q = _quantiles(ranks, groups, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    joined = null_safe_join(vals, sized_broadcast(q), groups)
+    joined = null_safe_join(ranks.drop("n"), sized_broadcast(q), groups)
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     # A value lies outside the whiskers exactly when it lies outside the fences.
     return joined.groupBy(*groups, "n", "q1", "median", "q3").agg(
-        F.min(F.when(F.col("_x") >= lo_fence, F.col("_x"))).alias("low_whisker"),
-        F.max(F.when(F.col("_x") <= hi_fence, F.col("_x"))).alias("high_whisker"),
-        F.count_if((F.col("_x") < lo_fence) | (F.col("_x") > hi_fence)).alias("n_outliers"))
+        F.min(F.when(F.col("_v") >= lo_fence, F.col("_v"))).alias("low_whisker"),
+        F.max(F.when(F.col("_v") <= hi_fence, F.col("_v"))).alias("high_whisker"),
+        F.sum(F.when((F.col("_v") < lo_fence) | (F.col("_v") > hi_fence), F.col("_c")).otherwise(0)).alias("n_outliers"))

@@ -22,7 +22,8 @@ from panelcast.operators import calendar as cal
 from panelcast.operators.relational import assign_interval, first_per_key, interval_days
 from panelcast.session import job_dir
 from panelcast.sources.feed import clean_feed, write_clean_feed
-from panelcast.sources.tables import read_table, table_path
+from panelcast.sources.tables import read_table
+from panelcast.sources.warehouse import publish
 
 FEAST_KINDS = ["christian", "jewish", "muslim", "ramadan"]
 EVENT_KINDS = [*FEAST_KINDS, "strike"]
@@ -188,7 +189,7 @@ def event_calendar(spark: SparkSession, source_dir: str, clean: DataFrame | None
 def build_event_calendar(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the event table and return it read back."""
     out_dir = out_dir or job_dir(spark, "build_event_calendar")
-    event_calendar(spark, source_dir).write.mode("errorifexists").parquet(f"{out_dir}/event_table")
+    publish(event_calendar(spark, source_dir), f"{out_dir}/event_table")
     return spark.read.parquet(f"{out_dir}/event_table")
 
 
@@ -266,49 +267,21 @@ def build_attendance_wide(spark: SparkSession, source_dir: str, out_dir: str | N
     """The extract-and-transform job: write the event table and the wide table,
     return the wide table read back."""
     out_dir = out_dir or job_dir(spark, "build_attendance_wide")
-    event_calendar(spark, source_dir).write.mode("errorifexists").parquet(f"{out_dir}/event_table")
-    wide_frame(spark, source_dir).write.mode("errorifexists").parquet(f"{out_dir}/wide")
-    return spark.read.parquet(f"{out_dir}/wide")
-
-
-WIDE_INPUTS = ["meal_counts", "school_years", "school_rolls", "school_canteens", "school_holidays",
-               "public_holidays", "feast_days", "strike_days", "site_geo", "menu_lines"]
-_WRITTEN_WIDE: dict[tuple, str] = {}
-
-
-def _input_state(spark: SparkSession, source_dir: str) -> tuple:
-    """Length and modification time of every input table, to tell whether a
-    table derived from them is still current."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    state = []
-    for name in WIDE_INPUTS:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            state.append((name, None))
-            continue
-        summary = fs.getContentSummary(path)
-        stamp = max(st.getModificationTime() for st in fs.listStatus(path))
-        state.append((name, int(summary.getLength()), int(summary.getFileCount()), int(stamp)))
-    return tuple(state)
+    publish(event_calendar(spark, source_dir), f"{out_dir}/event_table")
+    return spark.read.parquet(publish(wide_frame(spark, source_dir), f"{out_dir}/wide"))
+
+
+#: Session setting that names a written wide table, for many jobs to share.
+WIDE_TABLE_KEY = "panelcast.wideTable"
 
 
 def wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The wide table, written once and read back, so jobs that use it several
-    times do not recompute the extract-and-transform.
-
-    Within one application the table written for a source folder is reused
-    while its input tables are unchanged (same sizes, file counts and
-    modification times); otherwise it is rebuilt into a new folder."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), _input_state(spark, source_dir))
-    path = _WRITTEN_WIDE.get(key)
-    if path is not None:
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            _WRITTEN_WIDE.pop(key, None)
-    path = f"{job_dir(spark, 'wide')}/wide"
-    wide_frame(spark, source_dir).write.mode("errorifexists").parquet(path)
-    _WRITTEN_WIDE[key] = path
+    """The wide table that the session setting ``panelcast.wideTable`` names.
+
+    Without that setting it is built from ``source_dir``, written and read back, so
+    a job that scans it several times builds it once."""
+    path = spark.conf.get(WIDE_TABLE_KEY, None)
+    if not path:
+        path = f"{job_dir(spark, 'wide')}/wide"
+        wide_frame(spark, source_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.relational import first_per_key
+from panelcast.sources.warehouse import publish
 
 FEED_KEY = ["site_name", "room_name", "service_date"]
 FEED_COLUMNS = ["record_id", "service_date", "site_name", "room_name", "site_code",
@@ -53,12 +54,9 @@ def clean_feed(raw: DataFrame) -> DataFrame:
 
 
 def write_clean_feed(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``out_dir/clean_feed`` and ``out_dir/quarantine`` as a full refresh
-    into a new folder (an existing one is refused, never deleted); return the
-    clean feed read back. Rerunning on the same input writes the same rows."""
-    kept = latest_reports(raw)
-    kept.write.mode("errorifexists").parquet(f"{out_dir}/kept_reports")
-    kept = spark.read.parquet(f"{out_dir}/kept_reports")
-    quarantine_rows(kept).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    normalise_reports(kept).write.mode("errorifexists").parquet(f"{out_dir}/clean_feed")
-    return spark.read.parquet(f"{out_dir}/clean_feed")
+    """Publish the clean feed at ``out_dir/clean_feed`` and what was wrong at
+    ``out_dir/quarantine``, in place of earlier ones; return the clean feed read back.
+    Rerunning on the same input leaves the same rows."""
+    kept = spark.read.parquet(publish(latest_reports(raw), f"{out_dir}/kept_reports"))
+    publish(quarantine_rows(kept), f"{out_dir}/quarantine")
+    return spark.read.parquet(publish(normalise_reports(kept), f"{out_dir}/clean_feed"))

@@ -41,4 +41,4 @@ def test_large_year_is_split(spark, tmp_path):
         assert out.count() == 200_000
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
-    assert len(list((tmp_path / "staged/year=2020").glob("*.parquet"))) > 1
+    assert len(list((tmp_path / "staged").glob("*/year=2020/*.parquet"))) > 1

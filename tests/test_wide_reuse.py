@@ -1,26 +1,33 @@
-"""The written wide table is reused while its inputs are unchanged and rebuilt
-when one of them changes. The input copy and the added row are made for the test."""
+"""Stored tables: refreshes replace them, and jobs read a wide table that the session names."""
 
-import os
-import tempfile
+from pyspark.sql import functions as F
 
-from panelcast.plans import etl
-from panelcast.sources.tables import read_table
+from panelcast.plans import etl, warehouse
+from panelcast.sources.warehouse import publish, read_published
 
 from conftest import data_dir
 
 
-def test_wide_table_reuse_and_invalidation(spark):
-    src = data_dir("sf0.001")
-    copy = tempfile.mkdtemp(prefix="wide-inputs-")
-    for name in etl.WIDE_INPUTS:
-        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(os.path.join(copy, f"{name}.parquet"))
-    first = etl.wide_table(spark, copy)
-    second = etl.wide_table(spark, copy)
-    assert first.inputFiles() == second.inputFiles()
-    n = first.count()
-    extra = read_table(spark, copy, "meal_counts").limit(1)
-    extra.write.mode("append").parquet(os.path.join(copy, "meal_counts.parquet"))
-    third = etl.wide_table(spark, copy)
-    assert third.inputFiles() != first.inputFiles()
-    assert third.count() == n
+def test_publishing_again_replaces_the_rows(spark, tmp_path):
+    root = str(tmp_path / "table")
+    first = publish(spark.range(5), root)
+    publish(spark.range(3), root)
+    assert read_published(spark, root).count() == 3
+    assert spark.read.parquet(first).count() == 5
+
+
+def test_refreshing_twice_leaves_the_same_table(spark, tmp_path):
+    for job, table in ((warehouse.stage_wide_table, "staging"), (etl.ingest_meal_counts, "clean_feed")):
+        once = job(spark, data_dir("sf0.001"), str(tmp_path))
+        twice = job(spark, data_dir("sf0.001"), str(tmp_path))
+        assert once.exceptAll(twice).count() == 0
+        assert read_published(spark, str(tmp_path / table)).count() == once.count() == twice.count()
+
+
+def test_jobs_read_the_named_wide_table(spark, tmp_path):
+    path = publish(spark.range(2).select(F.col("id").alias("actual")), str(tmp_path / "wide"))
+    spark.conf.set(etl.WIDE_TABLE_KEY, path)
+    try:
+        assert etl.wide_table(spark, "unused").count() == 2
+    finally:
+        spark.conf.unset(etl.WIDE_TABLE_KEY)
