@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import random
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
@@ -164,8 +166,8 @@ def fit_quantile_boosting(spark: SparkSession, source_dir: str, alpha: float = 0
                           rate: float = 0.3) -> DataFrame:
     """The pinball-loss boosted trees on the four inputs; holdout predictions.
 
-    Each round costs a tree fit and a leaf-quantile pass, so the default trades
-    the reference's 150 rounds at rate 0.1 for 40 rounds at rate 0.3."""
+    Each round costs a tree fit and a leaf-quantile pass, so the default takes few
+    rounds with a large step."""
     rows = model_rows(spark, source_dir)
     model = mdl.fit_quantile_boosting(_train(rows), INPUTS, "y", alpha, rounds, 3, rate, seed=42)
     return _holdout_output(_holdout(rows).withColumn("_out", model.raw_prediction()))
@@ -195,31 +197,34 @@ def fit_squared_boosting(spark: SparkSession, source_dir: str, rounds: int = 150
 
 # ---------------------------------------------------------------- search and ensembles
 
-def _fold_rmse(rows: DataFrame, make, k: int = 3) -> float:
-    """Mean RMSE (square-root scale) of an MLlib estimator over expanding time folds."""
+def _time_folds(rows: DataFrame, k: int = 3) -> list[tuple[DataFrame, DataFrame]]:
+    """Training and test rows of each expanding time fold, as feature vectors."""
     train = _train(rows)
     folds = analysis.time_fold_table(train.select("date"), k)
-    per = _vectors(train.join(F.broadcast(folds), ["date"]))
-    scores = []
-    for j in range(1, k + 1):
-        fold = per.filter(F.col("fold") == j)
-        model = make().fit(fold.filter(F.col("role") == "train"))
-        pred = model.transform(fold.filter(F.col("role") == "test"))
-        scores.append(pred.agg(F.sqrt(F.avg((F.col("y") - F.col("prediction")) ** 2))).first()[0])
-    return float(np.mean(scores))
+    per = checkpoint(_vectors(train.join(F.broadcast(folds), ["date"])).select("fold", "role", "features", "y"))
+    return [tuple(per.filter((F.col("fold") == j) & (F.col("role") == role)).select("features", "y")
+                  for role in ("train", "test")) for j in range(1, k + 1)]
+
 
+def _fold_rmse(folds: list[tuple[DataFrame, DataFrame]], make) -> float:
+    """Mean RMSE (square-root scale) of an MLlib estimator over the folds."""
+    error = F.sqrt(F.avg((F.col("y") - F.col("prediction")) ** 2))
+    return float(np.mean([make().fit(train).transform(test).agg(error).first()[0] for train, test in folds]))
 
-def _sample_settings(n: int, seed: int) -> list[dict]:
+
+def _sample_settings(n: int, seed: int, boosters: int = 3) -> list[dict]:
+    """Random forests, and boosted trees that differ in their number of rounds within
+    each of a few random pairs of depth and step."""
     rnd = random.Random(seed)
+    pairs = [{"family": "boosting", "maxDepth": rnd.randint(2, 6), "stepSize": round(10 ** rnd.uniform(-2, -0.5), 4),
+              "seed": rnd.randint(0, 10_000)} for _ in range(boosters)]
     out = []
     for _ in range(n):
-        family = rnd.choice(["boosting", "forest"])
-        s = {"family": family, "maxDepth": rnd.randint(2, 6), "seed": rnd.randint(0, 10_000)}
-        if family == "boosting":
-            s.update(maxIter=rnd.randint(10, 60), stepSize=round(10 ** rnd.uniform(-2, -0.5), 4))
+        if rnd.random() < 0.5:
+            out.append({**rnd.choice(pairs), "maxIter": rnd.randint(10, 60)})
         else:
-            s.update(numTrees=rnd.randint(10, 80), subsamplingRate=round(rnd.uniform(0.5, 1.0), 3))
-        out.append(s)
+            out.append({"family": "forest", "maxDepth": rnd.randint(2, 6), "seed": rnd.randint(0, 10_000),
+                        "numTrees": rnd.randint(10, 80), "subsamplingRate": round(rnd.uniform(0.5, 1.0), 3)})
     return out
 
 
@@ -230,33 +235,51 @@ def _estimator(setting: dict):
 
 
 def random_search(spark: SparkSession, source_dir: str, n: int = 50, seed: int = 42,
-                  budget_seconds: float = 120.0) -> DataFrame:
+                  budget_seconds: float = 7200.0, side_by_side: int = 8) -> DataFrame:
     """Seeded random settings of boosted trees and forests scored on time folds.
 
-    All ``n`` settings are drawn up front; they are evaluated in order until
-    the time budget runs out, and the rest are reported as not run.
+    Boosted trees that differ only in their number of rounds share one fit: the shorter
+    ones are its first rounds, and ``fit_seconds`` is that of the shared fit. Fits run
+    ``side_by_side``, as small ones leave a cluster idle. The time budget is a safeguard:
+    settings not begun by then are reported as skipped.
     """
-    rows = model_rows(spark, source_dir)
+    folds = _time_folds(model_rows(spark, source_dir))
+    shared: dict[str, list[tuple[int, dict]]] = {}
+    for i, s in enumerate(_sample_settings(n, seed), 1):
+        same = {k: v for k, v in s.items() if k != "maxIter"}
+        shared.setdefault(str(same if s["family"] == "boosting" else (i, s)), []).append((i, s))
     start = time.time()
-    out = []
-    for i, s in enumerate(_sample_settings(n, seed)):
-        if time.time() - start > budget_seconds:
-            out.append((i + 1, s["family"], str(s), None, None, "skipped: time budget"))
-            continue
+
+    def score(group: list[tuple[int, dict]]) -> list[tuple]:
         t = time.time()
-        try:
-            score = _fold_rmse(rows, lambda: _estimator(s))
-            out.append((i + 1, s["family"], str(s), score, time.time() - t, "ok"))
-        except Exception as e:  # a failed setting is reported, not raised
-            out.append((i + 1, s["family"], str(s), None, time.time() - t, f"error: {e}"))
-    df = spark.createDataFrame(out, "candidate int, family string, params string, mean_rmse double, "
-                                    "fit_seconds double, status string")
-    return df
+        errors, seconds, status = [None] * len(group), None, "skipped: time budget"
+        if t - start <= budget_seconds:
+            try:
+                errors, status = _shared_rmse(folds, [s for _, s in group]), "ok"
+            except Exception as e:  # a failed setting is reported, not raised
+                status = f"error: {e}"
+            seconds = time.time() - t
+        return [(i, s["family"], str(s), error, seconds, status) for (i, s), error in zip(group, errors)]
+
+    with ThreadPoolExecutor(side_by_side) as pool:
+        longest_first = sorted(shared.values(), key=len, reverse=True)
+        out = [row for rows in pool.map(inheritable_thread_target(spark)(score), longest_first) for row in rows]
+    return spark.createDataFrame(sorted(out), "candidate int, family string, params string, mean_rmse double, "
+                                              "fit_seconds double, status string")
+
+
+def _shared_rmse(folds: list[tuple[DataFrame, DataFrame]], settings: list[dict]) -> list[float]:
+    """Mean RMSE over the folds of settings that one fit serves."""
+    longest = max(settings, key=lambda s: s.get("maxIter", 0))
+    if longest["family"] == "forest":
+        return [_fold_rmse(folds, lambda: _estimator(longest))]
+    by_round = [_estimator(longest).fit(train).evaluateEachIteration(test, "squared") for train, test in folds]
+    return [float(np.mean([np.sqrt(squares[s["maxIter"] - 1]) for squares in by_round])) for s in settings]
 
 
 def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best time-fold RMSE and fit time per model family; failures kept as errors."""
-    rows = model_rows(spark, source_dir)
+    folds = _time_folds(model_rows(spark, source_dir))
     families = {
         "least_squares": [lambda: LinearRegression(labelCol="y")],
         "ridge": [lambda r=r: LinearRegression(labelCol="y", regParam=r, elasticNetParam=0.0) for r in (0.1, 1.0)],
@@ -273,7 +296,7 @@ def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
         for make in makers:
             t = time.time()
             try:
-                score = _fold_rmse(rows, make)
+                score = _fold_rmse(folds, make)
                 best = score if best is None else min(best, score)
             except Exception as e:  # a failed family scores -inf and keeps its error text
                 err = str(e)
