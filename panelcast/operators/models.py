@@ -7,9 +7,9 @@ neighbours by a grid-cell join, and quantile gradient boosting on MLlib trees.
 * Nearest neighbours join each query to the training points of its own and
   adjacent grid cells; queries whose k-th distance is not provably final are
   retried with cells twice as large, so the result is exact.
-* Quantile boosting follows Friedman (2001): each round fits an MLlib
-  regression tree to the negative gradient of the pinball loss, then sets
-  every leaf to the alpha-quantile of its residuals. Trees are kept as data
+* Quantile boosting follows Friedman (2001): each round fits a regression
+  tree to the negative gradient of the pinball loss, from row counts per bin,
+  then sets every leaf to the alpha-quantile of its residuals. Trees are kept as data
   and scored as SQL ``CASE`` expressions, so prediction stays JVM-side.
 """
 
@@ -21,8 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -262,23 +261,25 @@ def tree_arrays(nodes: list[dict]) -> tuple[np.ndarray, ...]:
     return feat, thr, left, right, value, leaf
 
 
+def find_leaves(x: np.ndarray, tree: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The leaf of each row of ``x`` in a tree given as node arrays."""
+    feat, thr, left, right, _, leaf = tree
+    rows = np.arange(len(x))
+    node = np.zeros(len(x), dtype=np.int64)
+    while not leaf[node].all():
+        node = np.where(x[rows, feat[node]] <= thr[node], left[node], right[node])
+    return node
+
+
 def ensemble_udf(trees: list[list[dict]], init: float, rate: float):
     """A pandas UDF adding ``init + rate·Σ tree(x)`` over the feature columns."""
     arrays = [tree_arrays(t) for t in trees]
-    depth = max((len(t) for t in trees), default=1)
 
     def score(batch: pd.DataFrame) -> pd.Series:
         x = batch.to_numpy(dtype=float, na_value=np.nan)
-        rows = np.arange(len(x))
         out = np.full(len(x), float(init))
-        for feat, thr, left, right, value, leaf in arrays:
-            node = np.zeros(len(x), dtype=np.int64)
-            for _ in range(depth):
-                if leaf[node].all():
-                    break
-                go_left = x[rows, feat[node]] <= thr[node]
-                node = np.where(leaf[node], node, np.where(go_left, left[node], right[node]))
-            out += rate * value[node]
+        for tree in arrays:
+            out += rate * tree[4][find_leaves(x, tree)]
         return pd.Series(out)
 
     udf = F.pandas_udf(score, "double")
@@ -332,38 +333,162 @@ class QuantileBoostingModel:
         return cls(d["features"], d["alpha"], d["init"], d["rate"], trees)
 
 
+#: Bins per feature in which splits are sought.
+BINS = 64
+#: Cells of the residuals' range from which leaf quantiles are read.
+CELLS = 4096
+#: Training rows that one task holds.
+ROWS_PER_TASK = 100_000
+
+
+def _pack_rows(rows: DataFrame, cuts: list[np.ndarray], init: float) -> DataFrame:
+    """Training rows in blocks: bin numbers ``x``, targets ``y`` and running predictions ``f``."""
+    def pack(batches):
+        for b in batches:
+            cols = [b.column(i).to_numpy(zero_copy_only=False) for i in range(len(cuts) + 1)]
+            x = np.column_stack([np.searchsorted(c, v) for c, v in zip(cuts, cols)]).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"x": [x.tobytes()], "y": [cols[-1].astype(float).tobytes()],
+                                              "f": [np.full(len(x), init).tobytes()]})
+
+    return rows.mapInArrow(pack, "x binary, y binary, f binary")
+
+
+def _read_blocks(batch: pa.RecordBatch, width: int, trees: list[tuple], rate: float):
+    """The blocks of a batch as arrays, with ``trees`` added to the running predictions."""
+    for x, y, f in zip(*(batch.column(i) for i in range(3))):
+        bins = np.frombuffer(x.as_py(), np.uint8).reshape(-1, width)
+        pred = np.frombuffer(f.as_py()).copy()
+        for tree in trees:
+            pred += rate * tree[4][find_leaves(bins, tree)]
+        yield bins, np.frombuffer(y.as_py()), pred
+
+
+def _store_predictions(blocks: DataFrame, width: int, trees: list[tuple], rate: float) -> DataFrame:
+    """The blocks with ``trees`` added to their stored predictions."""
+    def add(batches):
+        for batch in batches:
+            preds = [pred.tobytes() for _, _, pred in _read_blocks(batch, width, trees, rate)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(preds, pa.binary())],
+                                             ["x", "y", "f"])
+
+    return blocks.mapInArrow(add, "x binary, y binary, f binary")
+
+
+def _count_slots(blocks: DataFrame, width: int, trees: list[tuple], rate: float, size: int, place) -> np.ndarray:
+    """Training rows per slot, and those above their prediction: two rows of ``size``
+    whole numbers. ``place(bins, residuals)`` gives each row's slots."""
+    def count(batches):
+        total = np.zeros((2, size), dtype=np.int64)
+        for batch in batches:
+            for bins, y, pred in _read_blocks(batch, width, trees, rate):
+                slots = place(bins, y - pred)
+                total[0] += np.bincount(slots.ravel(), minlength=size)
+                total[1] += np.bincount(slots[y > pred].ravel(), minlength=size)
+        used = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_pydict({"slot": used, "n": total[0][used], "above": total[1][used]})
+
+    sums = blocks.mapInArrow(count, "slot long, n long, above long") \
+        .groupBy("slot").agg(F.sum("n"), F.sum("above")).toArrow()
+    out = np.zeros((2, size), dtype=np.int64)
+    out[:, sums.column(0).to_numpy()] = [sums.column(1).to_numpy(), sums.column(2).to_numpy()]
+    return out
+
+
+def _best_split(n: np.ndarray, grad: np.ndarray, min_rows: int) -> tuple[int, int] | None:
+    """Feature and last left bin of the split that lowers the squared error most, from
+    the rows and the gradient's sum per feature and bin."""
+    left_n, left_g = n.cumsum(axis=1), grad.cumsum(axis=1)
+    all_n, all_g = left_n[:, -1:], left_g[:, -1:]
+    right_n, right_g = all_n - left_n, all_g - left_g
+    gain = (left_g ** 2 / np.maximum(left_n, 1) + right_g ** 2 / np.maximum(right_n, 1)
+            - all_g ** 2 / np.maximum(all_n, 1))
+    gain[(left_n < min_rows) | (right_n < min_rows)] = 0.0
+    feature, last = np.unravel_index(gain.argmax(), gain.shape)
+    return (int(feature), int(last)) if gain[feature, last] > 1e-9 else None
+
+
+def _grow_tree(count, width: int, alpha: float, max_depth: int, min_rows: int) -> list[dict]:
+    """A regression tree on the gradient of the pinball loss, its thresholds as bin
+    numbers. ``count(size, place)`` counts the training rows."""
+    nodes: list[dict] = [{"id": 0}]
+    level = [0]
+    for _ in range(max_depth):
+        tree = tree_arrays(nodes)
+
+        def by_bin(bins, _residuals, tree=tree):
+            return (find_leaves(bins, tree)[:, None] * width + np.arange(width)) * BINS + bins
+
+        n, above = count(len(nodes) * width * BINS, by_bin).reshape(2, len(nodes), width, BINS)
+        grad = above * alpha - (n - above) * (1 - alpha)
+        grown = []
+        for i in level:
+            split = _best_split(n[i], grad[i], min_rows)
+            if split:
+                left, right = len(nodes), len(nodes) + 1
+                nodes[i].update(feature=split[0], threshold=split[1], left=left, right=right)
+                nodes += [{"id": left}, {"id": right}]
+                grown += [left, right]
+        level = grown
+        if not level:
+            break
+    return nodes
+
+
+def _leaf_quantiles(count, nodes: list[dict], alpha: float, reach: float) -> None:
+    """Set each leaf to the ``alpha``-quantile of its residuals, which lie within ``reach`` of 0."""
+    tree = tree_arrays(nodes)
+    cell = 2 * reach / CELLS
+
+    def by_residual(bins, residuals):
+        cells = np.clip((residuals + reach) // cell, 0, CELLS - 1).astype(np.int64)
+        return (find_leaves(bins, tree) * CELLS + cells)[:, None]
+
+    n = count(len(nodes) * CELLS, by_residual)[0].reshape(len(nodes), CELLS)
+    for node in nodes:
+        if "feature" not in node:
+            upto = n[node["id"]].cumsum()
+            at = int(np.searchsorted(upto, alpha * upto[-1]))
+            inside = (alpha * upto[-1] - upto[at]) / max(n[node["id"], at], 1) + 1
+            node["value"] = float((at + inside) * cell - reach)
+
+
 def fit_quantile_boosting(train: DataFrame, features: Sequence[str], label: str, alpha: float = 0.9,
-                          rounds: int = 150, max_depth: int = 3, rate: float = 0.1, seed: int = 42,
+                          rounds: int = 150, max_depth: int = 3, rate: float = 0.1,
                           min_rows: int = 20, checkpoint_every: int = 10) -> QuantileBoostingModel:
     """Gradient boosting on the pinball loss at ``alpha``.
 
-    Depth 3 bounds each tree to 8 leaves. The running prediction is a column
-    of the checkpointed training rows, refreshed every ``checkpoint_every``
-    rounds so the lineage stays short.
+    Features are cut into ``BINS`` bins once. Each level of a tree, and then its leaf
+    quantiles, take one pass in which every task counts its rows and Spark adds up the
+    counts, so what reaches the driver depends on the tree's size alone. Leaf quantiles
+    are exact to one of ``CELLS`` cells of the residuals' range. Running predictions
+    are stored with the rows every ``checkpoint_every`` rounds.
     """
     feats = list(features)
-    data = train.select(*[F.col(c).cast("double").alias(c) for c in feats], F.col(label).cast("double").alias("_y"))
-    data = VectorAssembler(inputCols=feats, outputCol="_vec").transform(data)
-    init = data.agg(F.percentile_approx("_y", alpha, 10000)).first()[0]
-    model = QuantileBoostingModel(feats, alpha, float(init), rate)
-    held = cur = checkpoint(data.withColumn("_f", F.lit(float(init)))).cache()
-    for m in range(rounds):
-        grad = cur.select("_vec", F.when(F.col("_y") > F.col("_f"), F.lit(alpha)).otherwise(F.lit(alpha - 1))
-                          .alias("_g"))
-        dt = DecisionTreeRegressor(featuresCol="_vec", labelCol="_g", maxDepth=max_depth, seed=seed + m,
-                                   minInstancesPerNode=min_rows, maxBins=64)
-        nodes = tree_from_mllib(dt.fit(grad)._java_obj)
-        leaf = tree_expression(nodes, feats, leaf_ids=True)
-        vals = {r["_leaf"]: r["_q"] for r in cur.groupBy(leaf.alias("_leaf")).agg(
-            F.percentile_approx(F.col("_y") - F.col("_f"), alpha, 10000).alias("_q")).collect()}
-        for n in nodes:
-            if "feature" not in n:
-                n["value"] = float(vals.get(n["id"], 0.0) or 0.0)
-        model.trees.append(nodes)
-        cur = cur.withColumn("_f", F.col("_f") + F.lit(rate) * tree_expression(nodes, feats))
-        if (m + 1) % checkpoint_every == 0:
-            cur = checkpoint(cur).cache()
+    width = len(feats)
+    data = checkpoint(train.select(*[F.col(c).cast("double").alias(c) for c in feats],
+                                   F.col(label).cast("double").alias("_y")))
+    steps = F.array(*[F.lit(i / BINS) for i in range(1, BINS)])
+    known = data.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_y", alpha, 10000).alias("init"),
+                     F.min("_y").alias("lo"), F.max("_y").alias("hi"),
+                     *[F.percentile_approx(c, steps, 10000).alias(f"cut_{i}") for i, c in enumerate(feats)]).first()
+    cuts = [np.unique(np.array(known[f"cut_{i}"] or [], dtype=float)) for i in range(width)]
+    reach = max(known["hi"] - known["lo"], 1e-9)
+    model = QuantileBoostingModel(feats, alpha, float(known["init"]), rate)
+    blocks = checkpoint(_pack_rows(data.repartition(known["n"] // ROWS_PER_TASK + 1), cuts, model.init)).cache()
+    recent: list[tuple] = []
+
+    def count(size, place):
+        return _count_slots(blocks, width, recent, rate, size, place)
+
+    for m in range(1, rounds + 1):
+        nodes = _grow_tree(count, width, alpha, max_depth, min_rows)
+        _leaf_quantiles(count, nodes, alpha, reach)
+        recent.append(tree_arrays(nodes))
+        model.trees.append([{**n, "threshold": float(cuts[n["feature"]][n["threshold"]])} if "feature" in n else n
+                            for n in nodes])
+        if m % checkpoint_every == 0 and m < rounds:
+            held, blocks = blocks, checkpoint(_store_predictions(blocks, width, recent, rate)).cache()
             held.unpersist()
-            held = cur
-    held.unpersist()
+            recent = []
+    blocks.unpersist()
     return model

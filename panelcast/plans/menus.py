@@ -19,8 +19,10 @@ from panelcast.plans import etl
 from panelcast.session import checkpoint
 
 
-# Menu texts that one training task reads; more texts make more tasks.
+# Menu texts that one task reads when vectors are trained; more texts make more tasks.
 TEXTS_PER_TASK = 50_000
+# The same for topics, which take far longer per text.
+TOPIC_TEXTS_PER_TASK = 500
 
 
 def canteen_day_menus(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,12 +42,13 @@ def menu_topics(spark: SparkSession, source_dir: str, k: int = 10, passes: int =
                 seed: int = 1) -> DataFrame:
     """Per canteen day: the weights of ``k`` topics fitted on the distinct menus
     (terms in 5-95% of them), the dominant topic and its top terms, and the top
-    terms of every topic in topic order. Each step reads a quarter of the distinct menus, five passes in all."""
+    terms of every topic in topic order. Each of the ``passes`` reads every distinct menu."""
     days = canteen_day_menus(spark, source_dir)
     texts = _distinct_texts(days)
     cv = CountVectorizer(inputCol="tokens", outputCol="counts", minDF=0.05, maxDF=0.95).fit(texts)
-    counted = cv.transform(texts)
-    lda = LDA(k=k, maxIter=passes, seed=seed, featuresCol="counts", optimizer="online", subsamplingRate=0.25).fit(counted)
+    counted = checkpoint(cv.transform(texts).repartition(texts.count() // TOPIC_TEXTS_PER_TASK + 1))
+    lda = LDA(k=k, maxIter=passes, seed=seed, featuresCol="counts", optimizer="online", subsamplingRate=1.0,
+              optimizeDocConcentration=False).fit(counted)
     vocab = cv.vocabulary
     terms = lda.describeTopics(top_terms).select(
         "topic", F.transform("termIndices", lambda i: F.element_at(F.array(*[F.lit(v) for v in vocab]), i + 1))
