@@ -169,7 +169,7 @@ def fit_quantile_boosting(spark: SparkSession, source_dir: str, alpha: float = 0
     Each round costs a tree fit and a leaf-quantile pass, so the default takes few
     rounds with a large step."""
     rows = model_rows(spark, source_dir)
-    model = mdl.fit_quantile_boosting(_train(rows), INPUTS, "y", alpha, rounds, 3, rate, seed=42)
+    model = mdl.fit_quantile_boosting(_train(rows), INPUTS, "y", alpha, rounds, 3, rate)
     return _holdout_output(_holdout(rows).withColumn("_out", model.raw_prediction()))
 
 
@@ -250,24 +250,38 @@ def random_search(spark: SparkSession, source_dir: str, n: int = 50, seed: int =
         shared.setdefault(str(same if s["family"] == "boosting" else (i, s)), []).append((i, s))
     start = time.time()
 
-    def score(group: list[tuple[int, dict]]) -> list[tuple]:
+    def score(task: tuple[list[tuple[int, dict]], tuple[DataFrame, DataFrame]]) -> tuple:
+        group, fold = task
         t = time.time()
-        errors, seconds, status = [None] * len(group), None, "skipped: time budget"
-        if t - start <= budget_seconds:
-            try:
-                errors, status = _shared_rmse(folds, [s for _, s in group]), "ok"
-            except Exception as e:  # a failed setting is reported, not raised
-                status = f"error: {e}"
-            seconds = time.time() - t
-        return [(i, s["family"], str(s), error, seconds, status) for (i, s), error in zip(group, errors)]
-
+        if t - start > budget_seconds:
+            return None, None, "skipped: time budget"
+        try:
+            errors, status = _shared_rmse([fold], [s for _, s in group]), "ok"
+        except Exception as e:  # a failed setting is reported, not raised
+            errors, status = None, f"error: {e}"
+        return errors, time.time() - t, status
+
+    longest_first = sorted(shared.values(), key=_fit_cost, reverse=True)
     with ThreadPoolExecutor(side_by_side) as pool:
-        longest_first = sorted(shared.values(), key=len, reverse=True)
-        out = [row for rows in pool.map(inheritable_thread_target(spark)(score), longest_first) for row in rows]
+        scored = list(pool.map(inheritable_thread_target(spark)(score),
+                               [(group, fold) for group in longest_first for fold in folds]))
+    out = []
+    for g, group in enumerate(longest_first):
+        per_fold = scored[g * len(folds):(g + 1) * len(folds)]
+        status = next((s for _, _, s in per_fold if s != "ok"), "ok")
+        errors = np.mean([e for e, _, _ in per_fold], axis=0).tolist() if status == "ok" else [None] * len(group)
+        seconds = [t for _, t, _ in per_fold if t is not None]
+        out += [(i, s["family"], str(s), error, sum(seconds) if seconds else None, status)
+                for (i, s), error in zip(group, errors)]
     return spark.createDataFrame(sorted(out), "candidate int, family string, params string, mean_rmse double, "
                                               "fit_seconds double, status string")
 
 
+def _fit_cost(group: list[tuple[int, dict]]) -> int:
+    """Passes over the training rows that the fit of a group takes."""
+    return max(s["maxDepth"] * s.get("maxIter", 1) for _, s in group)
+
+
 def _shared_rmse(folds: list[tuple[DataFrame, DataFrame]], settings: list[dict]) -> list[float]:
     """Mean RMSE over the folds of settings that one fit serves."""
     longest = max(settings, key=lambda s: s.get("maxIter", 0))
