@@ -37,8 +37,10 @@ WIDER = {
               r"\x20?[=:]\x20?\x22?[A-Za-z0-9+/_-]{12,128}+)",
 }
 #: What a text needs for a pattern to match at all: a quick test, as most texts have none.
-NEEDED = {"email": "@", "ip": "[0-9][.][0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": "[0-9]{3}",
-          "secret": "[0-9A-Z]{4}|[=:]"}
+NEEDED = {
+    PATTERNS["email"]: "@", PATTERNS["ip"]: "[0-9][.][0-9]", PATTERNS["card"]: "[0-9][\\x20-]?[0-9]",
+    PATTERNS["phone"]: "[+][0-9]", WIDER["phone"]: "[0-9]{3}", WIDER["secret"]: "[0-9A-Z]{4}|[=:]",
+}
 #: Words that announce each kind, as found in the 24 characters before it.
 ANNOUNCED = {
     "email": r"(?i)\b(?:e-?mail|mail|contact|write)\b", "ip": r"(?i)\b(?:ip|host|server|address)\b",
@@ -109,7 +111,7 @@ def _voted(text: Column, kind: str, pattern: str, base: bool) -> Column:
         return F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
                         s["end"].alias("end"), F.lit(base).alias("base"), bits.alias("votes"))
 
-    spans = F.when(text.rlike(NEEDED[kind]), matches(text, pattern)).otherwise(F.array())
+    spans = F.when(text.rlike(NEEDED[pattern]), matches(text, pattern)).otherwise(F.array())
     return F.transform(F.filter(spans, lambda s: holds(kind, s["value"])) if base else spans, vote)
 
 

@@ -144,7 +144,8 @@ def test_personal_data(spark):
     # All values are made up for the test.
     texts = ["a@b.c_d@e.f x@y.z.", "1.2.3.4.5.6.7.8 300.1.1.1 é 4111 1111 1111 1111", "+1 (415) 555-2671 call 415 555-2671",
              "9" * 30000, "a" * 30000 + "@b", "x@y@z.com a@b", "1 2 3-4", "+1 234567890123456789", None, "",
-             "password=abcdef0123456789", "4" * 12 + " " + "1.2.3.4" * 3, "0378282246310005 +49 30 1234567-"]
+             "password=abcdef0123456789", "4" * 12 + " " + "1.2.3.4" * 3, "0378282246310005 +49 30 1234567-",
+             "call +33 1 23 45 67 89"]
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "card": r"[0-9]([\x20-]?[0-9])+",
                 "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
