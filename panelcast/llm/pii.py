@@ -34,7 +34,7 @@ PATTERNS = {
 WIDER = {
     "phone": r"(?<![0-9+().-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9.-])",
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|token|api[_-]?key)"
-              r"\x20?[=:]\x20?\x22?[A-Za-z0-9+/_-]{12,128}+)",
+              r"\x20?[=:]\x20?\x22?[A-Za-z0-9+/_-]{12,}+)",
 }
 #: What a text needs for a pattern to match at all: a quick test, as most texts have none.
 NEEDED = {

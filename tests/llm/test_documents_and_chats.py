@@ -14,7 +14,7 @@ from panelcast.llm.chat import format_chats, summarize_chats
 from panelcast.llm.decontaminate import find_benchmark_passages
 from panelcast.llm.mixing import mix_sources, repetitions
 from panelcast.llm.packing import best_fit, pack_token_ids
-from panelcast.llm.pii import find_personal_data
+from panelcast.llm.pii import KINDS, LABELERS, candidates, find_personal_data
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -165,3 +165,11 @@ def test_personal_data(spark):
                   for m in re.finditer(p, text or "") if valid(kind, m[0])}
         assert {(s.start, s.kind, s.end) for s in out[i] if s.base} == wanted
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_long_secrets_are_marked_whole(spark):
+    # The token is made up for the test.
+    text = "x token=" + "a1" * 5000
+    found = candidates(spark.createDataFrame([(1, text)], "doc_id long, text string"), "doc_id", "text").first().spans
+    alone = 1 << LABELERS.index("alone")
+    assert [(KINDS[s.kind], s.start, s.end, s.votes & alone) for s in found] == [("secret", 2, len(text), alone)]
