@@ -18,6 +18,8 @@ BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Words of a window that counts as repeated.
 WINDOW = 8
+#: Words of a stretch in which distinct words are counted: their share falls with length.
+STRETCH = 500
 
 #: Each rule holds for documents that fail it. New rules go to the end: places are bits.
 RULES: dict[str, Callable[[], Column]] = {
@@ -26,7 +28,8 @@ RULES: dict[str, Callable[[], Column]] = {
     "symbols": lambda: 100 * F.col("n_symbols") > 10 * F.col("word_chars"),
     "repeated_lines": lambda: 100 * F.col("n_dup_lines") > 30 * F.col("n_lines"),
     "shouting": lambda: 100 * F.col("n_exclamations") > 50 * F.col("n_words"),
-    "same_words": lambda: 100 * F.col("n_distinct_words") < 10 * F.least("n_words", F.lit(500)),
+    "same_words": lambda: 100 * F.col("n_distinct_words") < 10 * (
+        F.least("n_words", F.lit(STRETCH)) * F.ceil(F.col("n_words") / STRETCH)),
     "odd_word_length": lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words")),
 }
 
@@ -64,6 +67,15 @@ def _repeat_words(words: Column) -> Column:
         F.size(F.array_distinct(keys)) == F.size(keys), 0).otherwise(covered(keys))))
 
 
+def _distinct_words(words: Column) -> Column:
+    """Distinct words of each stretch, added up. The last stretch ends with the text and
+    may overlap the one before, so that all are equally long."""
+    last = F.greatest(F.size(words) - STRETCH, F.lit(0))
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(STRETCH))
+    return F.aggregate(starts, F.lit(0), lambda total, at: total + F.size(
+        F.array_distinct(F.slice(words, F.least(at, last) + 1, F.lit(STRETCH)))))
+
+
 def measure(text: Column) -> Column:
     """All measurements of a text as one struct; a null text counts as empty."""
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.length(F.translate(line, BLANKS, "")) > 0)
@@ -79,7 +91,7 @@ def measure(text: Column) -> Column:
         _repeat_words(words).cast("long").alias("n_repeat_words"),
         F.size(some).cast("long").alias("n_lines"),
         (F.length(text) - without("!")).cast("long").alias("n_exclamations"),
-        F.size(F.array_distinct(F.slice(words, 1, 500))).cast("long").alias("n_distinct_words"))))
+        _distinct_words(words).cast("long").alias("n_distinct_words"))))
 
 
 def _failed() -> Column:

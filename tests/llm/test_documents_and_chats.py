@@ -42,6 +42,18 @@ def test_quality_measurements_and_policies(docs):
     assert worth == {"too_short": (failed[1] + failed[3], failed[1]), "repeats_itself": (failed[2] + failed[3], failed[2])}
 
 
+def test_distinct_words_count_over_the_whole_text(spark):
+    random.seed(6)
+    rich, poor = [f"w{i}" for i in range(3000)], [random.choice("abcde") for _ in range(9000)]
+    # Whether the text has too few different words; the last ones repeat 45 or 55 words at several lengths.
+    texts = [(poor[:600] + rich, False), (rich[:500] + poor, True), ([], False),
+             *(((rich[:n] * 100)[:size], n == 45) for n in (45, 55) for size in (500, 510, 4990))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    bit = 1 << list(quality.RULES).index("same_words")
+    failed = {r.doc_id: bool(r.failed & bit) for r in quality.rule_ledger(docs).collect()}
+    assert failed == {i: few for i, (_, few) in enumerate(texts)}
+
+
 def test_mix_meets_targets(spark):
     random.seed(3)
     rows = [(i, "x " * random.randrange(1, 60), "abcd"[min(i % 7, 3)] if i % 11 else None) for i in range(3000)]
