@@ -1,4 +1,4 @@
-"""Boosted trees that share a fit score as if each had been fitted on its own."""
+"""Settings of the random search are drawn each on its own; a shared fit scores like separate ones."""
 
 import pytest
 
@@ -15,3 +15,9 @@ def test_shared_fit_scores_like_separate_ones(spark):
     alone = [modeling._fold_rmse([(data, data)], lambda s=s: modeling._estimator(s)) for s in settings]
     data.unpersist()
     assert shared == pytest.approx(alone)
+
+
+def test_boosted_settings_draw_their_own_depth_and_step():
+    boosted = [s for s in modeling._sample_settings(50, 42) if s["family"] == "boosting"]
+    assert len({(s["maxDepth"], s["stepSize"]) for s in boosted}) == len(boosted) > 10
+    assert {s["maxDepth"] for s in boosted} == {2, 3, 4, 5, 6}
