@@ -142,7 +142,7 @@ def _search(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, pairs: np.n
     n = len(words)
     hits = np.zeros(n, dtype=np.int32)
     np.cumsum(group.pairs[pairs], out=hits[1:])
-    first = np.arange(0, n, STRIDE)
+    first = np.flatnonzero((np.arange(n) - starts) % STRIDE == 0)
     last = np.minimum(first + group.width, ends[first]) - 1
     needed = max(group.width - 1 - 2 * group.edits - STRIDE // 2, 1)
     first = first[hits[last] - hits[first] >= needed]

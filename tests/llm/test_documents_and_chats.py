@@ -100,6 +100,16 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert found[7, 7].start_word == 7 and found[7, 7].n_words == len(items[7])
 
 
+def test_edited_passages_that_open_a_document_are_found(spark):
+    items = {i: [f"i{i}w{k}" for k in range(25)] for i in range(12)}
+    edited = {i: ["edited" if k in (4, 8, 12, 16, 20) else w for k, w in enumerate(words)] for i, words in items.items()}
+    docs = spark.createDataFrame([(i, " ".join([*words, *(f"d{i}w{k}" for k in range(30))]))
+                                  for i, words in edited.items()], "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = find_benchmark_passages(docs, bench, repeats=300).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word, r.edit_distance) for r in found) == [(i, i, 0, 5) for i in items]
+
+
 def test_packing_fits_best_and_loses_nothing(docs):
     random.seed(1)
     sizes = np.array([random.randrange(1, 33) for _ in range(500)])
