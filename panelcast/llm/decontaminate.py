@@ -24,10 +24,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.words import hash_words, portions, roll, split_words
+from panelcast.session import job_dir
 
 #: Places of the embedding that one repetition compares.
 SAMPLED = 3
@@ -183,26 +185,22 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: f
     Returns one row for each document and item found in it: ``id_col``, ``item_id``,
     ``start_word`` and ``n_words`` of the closest passage, and its ``edit_distance``.
     Null and empty texts hold nothing. Rows with equal ids are searched each on its own.
-    A benchmark larger than ``PASS_BYTES`` is looked for in several passes, so what is
-    sent to the executors stays bounded. Other columns are left out.
+    A benchmark larger than ``PASS_BYTES`` is looked for in several passes, one after the
+    other, so what the driver and the executors hold stays bounded. Other columns are left out.
     """
     items = benchmark.select("item_id", "text").filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = math.ceil(max(size, 1) / PASS_BYTES)
-    found = [_one_pass(docs.select(id_col, text_col),
-                       items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == p).collect(),
-                       edit_share, repeats, min_words, id_col, text_col) for p in range(passes)]
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
-
+    path = job_dir(docs.sparkSession, "passages")
+    for p in range(passes):
+        some = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == p).collect()
+        sent = docs.sparkSession.sparkContext.broadcast(list(_groups(some, edit_share, repeats, min_words)))
+        _one_pass(docs.select(id_col, text_col), sent, edit_share, id_col, text_col).write.mode("append").parquet(path)
+        sent.destroy()
+    return docs.sparkSession.read.parquet(path)
 
-def _one_pass(docs: DataFrame, items: list, edit_share: float, repeats: int, min_words: int,
-              id_col: str, text_col: str) -> DataFrame:
-    groups = list(_groups(items, edit_share, repeats, min_words))
-    sent = docs.sparkSession.sparkContext.broadcast(groups)
 
+def _one_pass(docs: DataFrame, sent: Broadcast, edit_share: float, id_col: str, text_col: str) -> DataFrame:
     def search(batches):
         groups = sent.value
         for batch in batches:

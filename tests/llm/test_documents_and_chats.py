@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 
-from panelcast.llm import quality
+from panelcast.llm import decontaminate, quality
 from panelcast.llm.chat import format_chats, summarize_chats
 from panelcast.llm.decontaminate import find_benchmark_passages
 from panelcast.llm.mixing import mix_sources, repetitions
@@ -110,6 +111,19 @@ def test_edited_passages_that_open_a_document_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.start_word, r.edit_distance) for r in found) == [(i, i, 0, 5) for i in items]
 
 
+def test_large_benchmarks_are_sent_one_pass_at_a_time(spark, monkeypatch):
+    texts = [(i, " ".join(f"i{i}w{k}" for k in range(20))) for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    bench = spark.createDataFrame(texts, "item_id long, text string")
+    events, groups, destroy = [], decontaminate._groups, Broadcast.destroy
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", 1500)
+    monkeypatch.setattr(decontaminate, "_groups", lambda *a: events.append("made") or groups(*a))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *a: events.append("released") or destroy(*a))
+    found = find_benchmark_passages(docs, bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.edit_distance) for r in found) == [(i, i, 0) for i in range(40)]
+    assert len(events) > 2 and events == ["made", "released"] * (len(events) // 2)
+
+
 def test_packing_fits_best_and_loses_nothing(docs):
     random.seed(1)
     sizes = np.array([random.randrange(1, 33) for _ in range(500)])
