@@ -189,8 +189,7 @@ def event_calendar(spark: SparkSession, source_dir: str, clean: DataFrame | None
 def build_event_calendar(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the event table and return it read back."""
     out_dir = out_dir or job_dir(spark, "build_event_calendar")
-    publish(event_calendar(spark, source_dir), f"{out_dir}/event_table")
-    return spark.read.parquet(f"{out_dir}/event_table")
+    return spark.read.parquet(publish(event_calendar(spark, source_dir), f"{out_dir}/event_table"))
 
 
 def all_event_days(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,10 +9,6 @@ sys.path.insert(0, os.path.dirname(__file__))
 from panelcast.session import build_session
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="panelcast-test-ckpt-")

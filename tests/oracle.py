@@ -8,6 +8,11 @@ import os
 import duckdb
 
 
+def data_dir(name: str) -> str:
+    """The folder of the test tables at one scale."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck_rows(source_dir: str, sql: str):
     con = duckdb.connect()
     for path in glob.glob(os.path.join(source_dir, "*.parquet")):

@@ -6,7 +6,7 @@ import pytest
 from panelcast.operators import models
 from panelcast.plans import menus, modeling
 
-from conftest import data_dir
+from oracle import data_dir
 
 
 def test_one_round_finds_the_step_and_the_quantiles_of_its_sides(spark):

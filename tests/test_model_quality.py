@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.plans import modeling, scoring
 
-from conftest import data_dir
+from oracle import data_dir
 
 ALPHA = 0.9
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from panelcast.plans import etl, warehouse
 from panelcast.sources.warehouse import publish, read_published
 
-from conftest import data_dir
+from oracle import data_dir
 
 
 def test_publishing_again_replaces_the_rows(spark, tmp_path):
