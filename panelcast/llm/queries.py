@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.decontaminate import find_benchmark_passages
+from panelcast.llm.divergence import audit_sources
 from panelcast.llm.jaccard_join import group_similar
 from panelcast.llm.line_dedup import drop_repeated_lines
 from panelcast.llm.lm_scoring import score_documents
 from panelcast.llm.mixing import repetitions
+from panelcast.llm.online_packing import pack_as_they_come
 from panelcast.llm.packing import pack_token_ids
 from panelcast.llm.pii import KINDS, find_personal_data
 from panelcast.llm.quality import passes, rule_ledger
 from panelcast.llm.substring_dedup import remove_repeated_passages
+from panelcast.llm.whitening import fit_whitening, identity_error, usable, whiten
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -92,3 +95,44 @@ def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     return pack_token_ids(read(spark, source_dir, "documents"),
                           os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight leading whitened components of every embedding, on a scale of 1,024 steps.
+
+    Rows whose vector is missing or holds anything but finite numbers are left out.
+    ``deviation`` is the squared distance from the mean times ``n`` squared, exact, or null
+    where it exceeds 64 bits.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")).cast("double") + 100_000)
+    vectors = read(spark, source_dir, "embeddings").filter(usable(F.col("embedding"))).select(
+        "vec_id", steps.alias("steps"))
+    fitted = fit_whitening(vectors, "steps", components=8)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    sums = F.array(*[F.lit(int(s)) for s in fitted.sums])
+    gaps = F.zip_with("steps", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(fitted.n), x.cast("long")), s))
+    squares = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, g: F.try_add(total, F.try_multiply(g, g)))
+    shares = F.array(*[F.lit(float(e)) for e in fitted.explained])
+    return whiten(vectors, "steps", fitted).select(
+        "vec_id", squares.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
+        "whitened", F.get(shares, F.col("at")).alias("explained"),
+        F.lit(identity_error(vectors, "steps", fitted)).alias("identity_error"))
+
+
+def pack_online(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of at most 1,024 token ids.
+
+    The vocabulary lies in the folder that TOKENIZER_DIR names.
+    """
+    pieces = pack_as_they_come(read(spark, source_dir, "documents"),
+                               os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def compare_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and in which terms."""
+    return audit_sources(read(spark, source_dir, "documents"), min_docs=10, top=10)
