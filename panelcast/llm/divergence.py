@@ -215,8 +215,8 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top: int = 10, lang_col:
         absent.setdefault(g["lang"], {})[g["source"]] = g["absent"]
     rows = (held.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("source", "n", "p"))).alias("row"))
             .groupBy("lang", "row").agg(F.count("*").alias("times")))
-    # neighbours share paths of the tree
-    more = (pair_corrections(rows.repartitionByRange("lang", "row"), absent)
+    # rows that begin alike share paths of the tree
+    more = (pair_corrections(rows.repartition("lang", F.slice("row", 1, 2)), absent)
             .groupBy(*GROUP, "item").agg(F.sum("more").alias("more")))
     other = groups.select("lang", F.col("source").alias("item"), F.col("absent").alias("other_absent"))
     pairs = (groups.join(other, "lang").filter("source != item").join(more, [*GROUP, "item"], "left")
