@@ -250,7 +250,12 @@ def daily_menu_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def wide_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wide table as a lazy DataFrame."""
-    clean = feed(spark, source_dir)
+    return wide_rows(spark, source_dir, feed(spark, source_dir))
+
+
+def wide_rows(spark: SparkSession, source_dir: str, clean: DataFrame) -> DataFrame:
+    """The wide rows of the canteen days in ``clean``, which must hold all reports of each
+    of them. A day's row depends on no other day's reports."""
     panel = panel_of(clean)
     rows = with_school_year(panel, school_year_intervals(spark, source_dir)) \
         .filter(F.col("period").isNotNull())

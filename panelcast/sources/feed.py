@@ -9,10 +9,13 @@ quarantine table with the field and the raw value, so nothing is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.operators.relational import first_per_key
+from panelcast.sources.keyed import KeyedTable
+from panelcast.sources.tables import SCHEMAS
 from panelcast.sources.warehouse import publish
 
 FEED_KEY = ["site_name", "room_name", "service_date"]
@@ -60,3 +63,14 @@ def write_clean_feed(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataF
     kept = spark.read.parquet(publish(latest_reports(raw), f"{out_dir}/kept_reports"))
     publish(quarantine_rows(kept), f"{out_dir}/quarantine")
     return spark.read.parquet(publish(normalise_reports(kept), f"{out_dir}/clean_feed"))
+
+
+def month_number(date: str) -> Column:
+    """The month of a date as a whole number, such as 201903: stored tables lie in months."""
+    return F.year(date) * 100 + F.month(date)
+
+
+def feed_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The clean feed as a stored table that takes in :func:`normalise_reports` rows."""
+    schema = StructType([SCHEMAS["meal_counts"][c] for c in FEED_COLUMNS])
+    return KeyedTable(spark, root, schema, FEED_KEY, month_number("service_date"), ["received_at", "record_id"])
