@@ -107,10 +107,16 @@ def partial_autocorrelation(acf: DataFrame, series_keys: Sequence[str] = ()) ->
     Each series holds at most ``max_lag + 1`` ACF values, so the recursion
     runs per series in ``applyInPandas`` on a bounded group.
     """
-    keys = list(series_keys) or [F.lit(0).alias("_series")]
-    schema = T.StructType([T.StructField("lag", T.IntegerType()), T.StructField("pacf", T.DoubleType())])
-    grouped = acf.groupBy(*keys) if series_keys else acf.withColumn("_series", F.lit(0)).groupBy("_series")
-    return grouped.applyInPandas(lambda pdf: _durbin_levinson(pdf[["lag", "acf"]]), schema)
+    schema = T.StructType([*[acf.schema[k] for k in series_keys], T.StructField("lag", T.IntegerType()),
+                           T.StructField("pacf", T.DoubleType())])
+
+    def solve(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        out = _durbin_levinson(pdf[["lag", "acf"]])
+        for name, value in reversed(list(zip(series_keys, key))):
+            out.insert(0, name, value)
+        return out
+
+    return acf.groupBy(*(series_keys or [F.lit(0)])).applyInPandas(solve, schema)
 
 
 def lag_features(df: DataFrame, keys: Sequence[str], order: str, value: str,

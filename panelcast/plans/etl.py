@@ -20,7 +20,7 @@ from panelcast.functions.dates import parse_date, parse_worded_date
 from panelcast.functions.text import clean_tokens, coordinate, strip_last_word
 from panelcast.operators import calendar as cal
 from panelcast.operators.relational import assign_interval, first_per_key, interval_days
-from panelcast.session import job_dir
+from panelcast.session import job_dir, name_stored, stored
 from panelcast.sources.feed import clean_feed, write_clean_feed
 from panelcast.sources.tables import read_table
 from panelcast.sources.warehouse import publish
@@ -275,16 +275,17 @@ def build_attendance_wide(spark: SparkSession, source_dir: str, out_dir: str | N
     return spark.read.parquet(publish(wide_frame(spark, source_dir), f"{out_dir}/wide"))
 
 
-#: Session setting that names a written wide table, for many jobs to share.
-WIDE_TABLE_KEY = "panelcast.wideTable"
+def use_wide_table(spark: SparkSession, source_dir: str, path: str | None) -> None:
+    """Let jobs on ``source_dir`` read the wide table at ``path`` instead of building it."""
+    name_stored(spark, "wideTable", source_dir, path)
 
 
 def wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The wide table that the session setting ``panelcast.wideTable`` names.
+    """The wide table of ``source_dir`` that :func:`use_wide_table` named.
 
-    Without that setting it is built from ``source_dir``, written and read back, so
-    a job that scans it several times builds it once."""
-    path = spark.conf.get(WIDE_TABLE_KEY, None)
+    Without one it is built, written and read back, so a job that scans it several times
+    builds it once."""
+    path = stored(spark, "wideTable", source_dir)
     if not path:
         path = f"{job_dir(spark, 'wide')}/wide"
         wide_frame(spark, source_dir).write.mode("errorifexists").parquet(path)

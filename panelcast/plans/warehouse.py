@@ -10,15 +10,15 @@ Surrogate keys are dense ranks computed with range partitions and offsets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators.profiling import exact_quantiles
 from panelcast.operators.relational import dense_keys, first_per_key, null_safe_join, row_numbers
 from panelcast.plans import etl
-from panelcast.session import checkpoint, job_dir
-from panelcast.sources.warehouse import query_tables, write_staging, write_tables
+from panelcast.session import checkpoint, job_dir, name_stored, stored
+from panelcast.sources.warehouse import query_tables, read_published, write_staging, write_tables
 
 _I, _L, _D, _S, _F = T.IntegerType(), T.LongType(), T.DoubleType(), T.StringType(), T.DateType()
 
@@ -57,6 +57,13 @@ def stage_wide_table(spark: SparkSession, source_dir: str, out_dir: str | None =
     return stage(spark, source_dir, f"{out_dir}/staging").select(*STAGE_COLUMNS)
 
 
+def _conflict(attribute: str) -> Column:
+    """The attribute's name where a group's rows disagree on it; NULL is a value too."""
+    some = F.count(attribute)
+    differs = F.coalesce(F.min(attribute) != F.max(attribute), F.lit(False)) | ((some > 0) & (some < F.count("*")))
+    return F.when(differs, F.lit(attribute))
+
+
 def build_star(wide: DataFrame, towns: DataFrame) -> dict[str, DataFrame]:
     """Split the wide table into fact, dimensions and a conflicts report."""
     days = dense_keys(wide, ["date"], "day_id").withColumn("day_id", F.col("day_id").cast("int"))
@@ -69,11 +76,8 @@ def build_star(wide: DataFrame, towns: DataFrame) -> dict[str, DataFrame]:
     fact = fact.select("fact_id", "date", "day_id", "site_id", "actual", "forecast")
     site_rows = rows.select("site_id", "entity", "period", "date", *SITE_ATTRS)
     site = first_per_key(site_rows, ["site_id"], ["date"]).select("site_id", "entity", "period", *SITE_ATTRS)
-    conflicts = site_rows.groupBy("site_id").agg(
-        *[F.countDistinct(F.coalesce(F.col(a).cast("string"), F.lit("\u0000"))).alias(a) for a in SITE_ATTRS])
-    conflicts = conflicts.select("site_id", F.explode(F.array(*[
-        F.struct(F.lit(a).alias("attribute"), F.col(a).alias("n_values")) for a in SITE_ATTRS])).alias("c")) \
-        .select("site_id", "c.*").filter(F.col("n_values") > 1)
+    conflicts = site_rows.groupBy("site_id").agg(F.array_compact(F.array(*map(_conflict, SITE_ATTRS))).alias("found"))
+    conflicts = conflicts.select("site_id", F.explode("found").alias("attribute"))
     per_day = rows.select("day_id", "date", *DISTANCES, *FLAGS)
     time = first_per_key(per_day.select("day_id", "date", *DISTANCES), ["day_id"], ["date"])
     event = first_per_key(per_day.select("day_id", "date", *FLAGS), ["day_id"], ["date"])
@@ -142,10 +146,20 @@ def training_set(tables: dict[str, DataFrame]) -> DataFrame:
     return out.select(*TRAINING_COLUMNS)
 
 
+def use_star(spark: SparkSession, source_dir: str, out_dir: str | None) -> None:
+    """Let jobs on ``source_dir`` read the star tables that :func:`load_star_schema` wrote to
+    ``out_dir`` instead of building them."""
+    name_stored(spark, "starTables", source_dir, out_dir)
+
+
 def star_training_set(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or job_dir(spark, "star_training_set")
-    paths = write_star(spark, source_dir, out_dir)
-    return training_set({n: spark.read.parquet(p) for n, p in paths.items()})
+    """The 18 training columns per canteen day, from the star tables that :func:`use_star`
+    named, or from new ones."""
+    root = stored(spark, "starTables", source_dir)
+    if not root:
+        root = out_dir or job_dir(spark, "star_training_set")
+        write_star(spark, source_dir, root)
+    return training_set({name: read_published(spark, f"{root}/star/{name}") for name in ("fact", "site", "time", "event")})
 
 
 # Report rows: meals per canteen day with its school year and weekday (Sunday = 0).

@@ -10,6 +10,7 @@ runs and tests).
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -74,11 +75,32 @@ def work_root(spark: SparkSession) -> str:
     ensure_checkpoint_dir(spark)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/") + "/panelcast"
 
 
+def source_tag(source_dir: str) -> str:
+    """A short name for a source folder, for what is kept per folder."""
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def name_stored(spark: SparkSession, kind: str, source_dir: str, path: str | None) -> None:
+    """Tell jobs on ``source_dir`` where the ``kind`` of table they need is already stored.
+
+    It is a session setting of its own for each source folder, so jobs on other folders
+    never read it. None takes it back.
+    """
+    key = f"panelcast.{kind}.{source_tag(source_dir)}"
+    if path is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, path)
+
+
+def stored(spark: SparkSession, kind: str, source_dir: str) -> str | None:
+    """What :func:`name_stored` named, or None."""
+    return spark.conf.get(f"panelcast.{kind}.{source_tag(source_dir)}", None)
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; each run gets its own."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import explain as ex
 from panelcast.operators import forecaster as fcm
 from panelcast.operators import models as mdl
+from panelcast.operators import timeseries as ts
 from panelcast.operators.calendar import event_proximity, event_runs
 from panelcast.operators.relational import assign_interval, first_per_key, row_numbers
 
@@ -195,3 +196,13 @@ def test_shapley_contributions_add_up(spark):
 def test_boruta_decisions():
     got = ex.boruta_decisions({"strong": 30, "noise": 15, "weak": 0}, 30)
     assert got == {"strong": "confirmed", "noise": "tentative", "weak": "rejected"}
+
+
+def test_partial_autocorrelation_keeps_the_series(spark):
+    """Made-up ACF values: at lag 2, (r2 - r1^2) / (1 - r1^2)."""
+    rows = [("a", 0, 1.0), ("a", 1, 0.5), ("a", 2, 0.4), ("b", 0, 1.0), ("b", 1, -0.2), ("b", 2, 0.1)]
+    acf = spark.createDataFrame(rows, "site string, lag int, acf double")
+    got = {(r["site"], r["lag"]): r["pacf"] for r in ts.partial_autocorrelation(acf, ["site"]).collect()}
+    assert got["a", 2] == pytest.approx((0.4 - 0.25) / 0.75) and got["b", 2] == pytest.approx((0.1 - 0.04) / 0.96)
+    one = ts.partial_autocorrelation(acf.filter("site = 'a'").drop("site")).collect()
+    assert {r["lag"]: r["pacf"] for r in one}[1] == pytest.approx(0.5)
