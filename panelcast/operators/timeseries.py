@@ -116,7 +116,8 @@ def partial_autocorrelation(acf: DataFrame, series_keys: Sequence[str] = ()) ->
             out.insert(0, name, value)
         return out
 
-    return acf.groupBy(*(series_keys or [F.lit(0)])).applyInPandas(solve, schema)
+    series = acf if series_keys else acf.withColumn("_series", F.lit(0))
+    return series.groupBy(*(series_keys or ["_series"])).applyInPandas(solve, schema)
 
 
 def lag_features(df: DataFrame, keys: Sequence[str], order: str, value: str,
