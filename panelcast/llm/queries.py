@@ -48,7 +48,7 @@ def join_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def score_language_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How well each document is predicted by the word pairs of all the others."""
+    """How well each document is predicted by the words, pairs and triples of all the others."""
     return score_documents(read(spark, source_dir, "documents"))
 
 

@@ -79,24 +79,31 @@ def test_lines(docs, keep, filter_bytes):
     assert {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in out} == expected
 
 
-def test_scores(docs, small_blocks):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores(docs, small_blocks, order):
     words = {i: WORD.findall(t) for i, t in texts_of(docs).items()}
-    single = Counter(w for v in words.values() for w in v)
-    pairs = Counter(p for v in words.values() for p in zip(v, v[1:]))
-    total = sum(single.values())
-    for r in score_documents(docs).collect():
-        own, own_pairs = Counter(words[r.doc_id]), Counter(zip(words[r.doc_id], words[r.doc_id][1:]))
-        score, backed_off = 0.0, 0
-        for k, word in enumerate(words[r.doc_id]):
-            before = words[r.doc_id][k - 1] if k else None
-            seen = pairs[before, word] - own_pairs[before, word]
-            if seen:
-                score += math.log(seen / (single[before] - own[before]))
-            else:
-                score += math.log(max(single[word] - own[word], 1) / total) + (math.log(0.4) if k else 0)
-                backed_off += k > 0
-        assert (r.n_words, r.n_backed_off) == (len(words[r.doc_id]), backed_off)
-        assert r.log_score == pytest.approx(score)
+
+    def grams(of):
+        return Counter(tuple(of[i:i + n]) for n in range(1, order + 1) for i in range(len(of) - n + 1))
+
+    everywhere = sum((grams(w) for w in words.values()), Counter())
+    total = sum(map(len, words.values()))
+    for r in score_documents(docs, order=order).collect():
+        mine, own = words[r.doc_id], grams(words[r.doc_id])
+
+        def others(*gram):
+            return everywhere[gram] - own[gram]
+
+        def chance(word, *history):
+            if not history:
+                return max(others(word), 1) / total
+            seen = others(*history, word)
+            return seen / others(*history) if seen else 0.4 * chance(word, *history[1:])
+
+        histories = [mine[max(i - order + 1, 0):i] for i in range(len(mine))]
+        assert r.n_words == len(mine)
+        assert r.n_backed_off == sum(bool(h) and not others(*h, w) for h, w in zip(histories, mine))
+        assert r.log_score == pytest.approx(sum(math.log(chance(w, *h)) for h, w in zip(histories, mine)))
 
 
 def test_empty_tables(docs):
