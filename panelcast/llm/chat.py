@@ -29,6 +29,10 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+#: Tokens of a turn's marks and role.
+MARKS = 4
+
+
 def count_tokens(text: Column) -> Column:
     """Words and punctuation marks: near what common tokenizers make of a text."""
     return F.regexp_count(text, F.lit(r"\w+|[^\w\s]"))
@@ -43,14 +47,15 @@ def _total(turns: Column, field: str) -> Column:
 
 
 def format_chats(turns: DataFrame, budget: int = 1024, history: int = 256, learn: str = "assistant") -> DataFrame:
-    """Write each conversation as windows of about ``budget`` tokens.
+    """Write each conversation as windows of at most ``budget`` tokens.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Prefix sums of the turns'
     tokens choose the windows: a window takes turns until the next one would exceed what
-    the system turn and the history leave of the budget. A leading turn of the role
-    ``system`` opens every window. From the second window on, the latest earlier turns
-    with at most ``history`` tokens together follow it. A turn longer than the budget is
-    kept whole in a window of its own.
+    the system turn and, from the second window on, the history leave of the budget. A
+    leading turn of the role ``system`` opens every window. The latest earlier turns follow
+    it, with at most ``history`` tokens together, or fewer where a long turn needs the room.
+    Only a turn that doesn't fit beside the system turn exceeds the budget: it is kept whole
+    in a window of its own.
 
     Returns a row for each window: ``conv_id``, ``window``, ``text``, ``loss`` (places of
     the new ``learn`` turns' texts, as characters from 0, end exclusive), ``n_repeated``
@@ -63,35 +68,38 @@ def format_chats(turns: DataFrame, budget: int = 1024, history: int = 256, learn
     head = F.concat(F.lit(BEGIN), F.replace(escape(role), F.lit(":"), F.lit("\\:")), F.lit(MIDDLE))
     rows = turns.select("conv_id", F.struct(
         "turn", role.alias("role"), text.alias("text"), head.alias("head"), written.alias("written"),
-        (count_tokens(text) + 4).cast("long").alias("tokens")).alias("t"))
+        (count_tokens(text) + MARKS).cast("long").alias("tokens")).alias("t"))
     chats = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("t"))
     chats = chats.withColumn("n_system", (F.get("t", F.lit(0))["role"] == "system").cast("int"))
-    chats = chats.withColumn("room", F.greatest(F.lit(1), F.lit(budget - history) - _total(
-        F.slice("t", F.lit(1), F.col("n_system")), "tokens")))
+    chats = chats.withColumn("room", F.lit(budget) - _total(F.slice("t", F.lit(1), F.col("n_system")), "tokens"))
 
     # Prefix sums: tokens before each turn and, at the end, in all.
     before = F.aggregate("t", F.array(F.lit(0).cast("long")),
                          lambda sums, t: F.concat(sums, F.array(F.element_at(sums, -1) + t["tokens"])))
     chats = chats.withColumn("before", before).withColumn("n", F.size("t"))
     # A window starts where its end would lie beyond the room counted from the last start.
+    first_new = F.col("n_system")
     starts = F.aggregate(
-        F.filter(F.sequence(F.lit(0), F.col("n") - 1), lambda i: i >= F.col("n_system")), F.array(F.lit(0)),
+        F.filter(F.sequence(F.lit(0), F.col("n") - 1), lambda i: i >= first_new), F.array(F.lit(0)),
         lambda own, i: F.when(
-            (F.get("before", i + 1) - F.get("before", F.greatest(F.element_at(own, -1), F.col("n_system")))
-             > F.col("room")) & (i > F.greatest(F.element_at(own, -1), F.col("n_system"))),
-            F.concat(own, F.array(i))).otherwise(own))
+            (F.get("before", i + 1) - F.get("before", F.greatest(F.element_at(own, -1), first_new))
+             > F.col("room") - F.when(F.size(own) > 1, history).otherwise(0))
+            & (i > F.greatest(F.element_at(own, -1), first_new)), F.concat(own, F.array(i))).otherwise(own))
     chats = chats.withColumn("starts", starts)
-    windows = chats.select("*", F.posexplode("starts").alias("window", "start"))
-    windows = windows.withColumn("stop", F.coalesce(F.get("starts", F.col("window") + 1), "n"))
-    recent = F.filter(F.sequence(F.lit(0), F.col("start")), lambda j: (j >= F.col("n_system")) & (
-        F.get("before", F.col("start")) - F.get("before", j) <= history))
-    windows = windows.withColumn("from", F.when(F.col("window") == 0, 0).otherwise(F.get(recent, F.lit(0))))
-    windows = windows.select(
-        "conv_id", "window",
-        F.when(F.col("window") == 0, 0).otherwise(F.col("n_system") + F.col("start") - F.col("from"))
-        .alias("n_repeated"),
-        F.when(F.col("window") == 0, _part(F.col("t"), F.lit(0), F.col("stop"))).otherwise(F.concat(
-            F.slice("t", F.lit(1), F.col("n_system")), _part(F.col("t"), F.col("from"), F.col("stop")))).alias("t"))
+
+    def window(start: Column, number: Column) -> Column:
+        stop = F.coalesce(F.get("starts", number + 1), "n")
+        spare = F.greatest(F.lit(0), F.least(F.lit(history), F.col("room") - F.get("before", stop) + F.get("before", start)))
+        # a turn has at least MARKS tokens, so no more than these can be repeated
+        some = F.sequence(F.greatest(first_new, start - history // MARKS), start)
+        recent = F.get(F.filter(some, lambda j: F.get("before", start) - F.get("before", j) <= spare), F.lit(0))
+        later = let(recent, lambda at: F.struct(
+            number.alias("window"), (first_new + start - at).alias("n_repeated"),
+            F.concat(F.slice("t", F.lit(1), first_new), _part(F.col("t"), at, stop)).alias("t")))
+        return F.when(number > 0, later).otherwise(F.struct(
+            number.alias("window"), F.lit(0).alias("n_repeated"), _part(F.col("t"), F.lit(0), stop).alias("t")))
+
+    windows = chats.select("conv_id", F.explode(F.transform("starts", window)).alias("w")).select("conv_id", "w.*")
 
     size = F.transform("t", lambda t: F.struct(
         F.length(t["head"]).alias("head"), F.length(t["written"]).alias("body"), t["role"].alias("role")))

@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.words import hash_words, portions, roll, split_words
+from panelcast.llm.words import hash_words, inside, portions, roll, split_words
 from panelcast.session import job_dir
 
 #: Places of the embedding that one repetition compares.
@@ -97,13 +97,36 @@ def edit_distances(item: np.ndarray, spans: np.ndarray,
     return cost[np.arange(len(cost)), best], best
 
 
-def _groups(items: list, edit_share: float, repeats: int, min_words: int) -> Iterator[ItemGroup]:
-    texts = []
-    for item_id, text in items:
-        words = hash_words(split_words([text.lower()])[0])
-        if len(words) >= min_words:
-            texts.append((item_id, words))
-    texts.sort(key=lambda x: (len(x[1]), x[0]))
+#: Items to look for as they are, by their number of words: sorted hashes, and the ids.
+ShortItems = dict[int, tuple[np.ndarray, np.ndarray]]
+
+
+def _hashed(items: list) -> list[tuple[int, np.ndarray]]:
+    return [(item_id, hash_words(split_words([text.lower()])[0])) for item_id, text in items]
+
+
+def _short_items(texts: list[tuple[int, np.ndarray]]) -> ShortItems:
+    out = {}
+    for n in {len(words) for _, words in texts}:
+        keys = np.concatenate([roll(words, n) for _, words in texts if len(words) == n])
+        order = np.argsort(keys, kind="stable")
+        out[n] = keys[order], np.array([i for i, words in texts if len(words) == n])[order]
+    return out
+
+
+def _whole_matches(words: np.ndarray, starts: np.ndarray, short: ShortItems) -> Iterator[tuple[int, int, int]]:
+    """Item, place and number of words of each short item found among ``words``."""
+    for n, (keys, ids) in short.items():
+        first = inside(starts, n)
+        own = roll(words, n)[first]
+        low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
+        for at in np.flatnonzero(high > low).tolist():
+            for item in ids[low[at]:high[at]].tolist():
+                yield item, int(first[at]), n
+
+
+def _groups(texts: list[tuple[int, np.ndarray]], edit_share: float, repeats: int) -> Iterator[ItemGroup]:
+    texts = sorted(texts, key=lambda x: (len(x[1]), x[0]))
     while texts:
         width = len(texts[0][1])
         some = [x for x in texts if len(x[1]) <= SPREAD * width]
@@ -173,13 +196,14 @@ def _search(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, pairs: np.n
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.2,
-                            repeats: int = 24, min_words: int = 8, id_col: str = "doc_id",
+                            repeats: int = 24, exact_below: int = 8, id_col: str = "doc_id",
                             text_col: str = "text") -> DataFrame:
     """Documents that hold a benchmark item, with at most ``edit_share`` of its words edited.
 
     ``benchmark`` has ``item_id`` and ``text``. Texts compare in lower case and by words,
-    so blanks and line breaks don't matter. Items with fewer than ``min_words`` words are
-    not looked for, as ordinary language holds them. With the default ``repeats``, items
+    so blanks and line breaks don't matter. Items with fewer than ``exact_below`` words are
+    found only as they are, as ordinary language holds what is near them; items without
+    words are in no document. With the default ``repeats``, items
     edited by a tenth are found with a probability over 0.95, and whole ones always.
 
     Returns one row for each document and item found in it: ``id_col``, ``item_id``,
@@ -194,7 +218,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: f
     path = job_dir(docs.sparkSession, "passages")
     for p in range(passes):
         some = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == p).collect()
-        sent = docs.sparkSession.sparkContext.broadcast(list(_groups(some, edit_share, repeats, min_words)))
+        texts = _hashed(some)
+        long = [(i, words) for i, words in texts if len(words) >= exact_below]
+        short = _short_items([(i, words) for i, words in texts if 0 < len(words) < exact_below])
+        sent = docs.sparkSession.sparkContext.broadcast((list(_groups(long, edit_share, repeats)), short))
         _one_pass(docs.select(id_col, text_col), sent, edit_share, id_col, text_col).write.mode("append").parquet(path)
         sent.destroy()
     return docs.sparkSession.read.parquet(path)
@@ -202,19 +229,21 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: f
 
 def _one_pass(docs: DataFrame, sent: Broadcast, edit_share: float, id_col: str, text_col: str) -> DataFrame:
     def search(batches):
-        groups = sent.value
+        groups, short = sent.value
         for batch in batches:
             rows: list[tuple] = []
             for part in portions(batch, text_col):
                 ids = part[id_col].to_pylist()
                 text, starts = split_words(t and t.lower() for t in part[text_col].to_pylist())
                 words = hash_words(text)
-                if len(words) < 2:
-                    continue
+                best: dict[tuple, tuple] = {}
+                for item, place, n in _whole_matches(words, starts, short):
+                    d = int(np.searchsorted(starts, place, "right")) - 1
+                    new = (0, place - int(starts[d]), n)
+                    best[d, item] = min(best.get((d, item), new), new)
                 begins, ends = (np.repeat(x, np.diff(starts)) for x in (starts[:-1], starts[1:]))
                 pairs = _pairs(words)
-                best: dict[tuple, tuple] = {}
-                for group in groups:
+                for group in groups if len(words) > 1 else ():
                     for i, place, length, distance in _search(words, begins, ends, pairs, group, edit_share):
                         doc = np.searchsorted(starts, place, "right") - 1
                         for d, p, n, e in zip(doc.tolist(), place.tolist(), length.tolist(), distance.tolist()):

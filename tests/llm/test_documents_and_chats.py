@@ -111,6 +111,15 @@ def test_edited_passages_that_open_a_document_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.start_word, r.edit_distance) for r in found) == [(i, i, 0, 5) for i in items]
 
 
+def test_short_items_are_found_as_they_are(spark):
+    docs = spark.createDataFrame([(1, "He asked: who wrote  HAMLET and why"), (2, "who wrote"), (3, "hamlet who wrote"), (4, None),
+                                  (5, "yes"), (6, "and who"), (7, "wrote hamlet")], "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame([(1, "Who wrote Hamlet"), (2, "yes"), (3, " \n"), (4, None), (5, "yes")], "item_id long, text string")
+    found = find_benchmark_passages(docs, bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word, r.n_words, r.edit_distance) for r in found) == [
+        (1, 1, 2, 3, 0), (5, 2, 0, 1, 0), (5, 5, 0, 1, 0)]
+
+
 def test_large_benchmarks_are_sent_one_pass_at_a_time(spark, monkeypatch):
     texts = [(i, " ".join(f"i{i}w{k}" for k in range(20))) for i in range(40)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
@@ -176,6 +185,24 @@ def test_chats_read_back(spark):
         assert r.n_tokens <= 80 or r.text.count("</turn>\n") - r.n_repeated == 1
 
 
+def test_only_turns_that_cannot_fit_exceed_the_budget(spark):
+    """Made-up chats, each turn given by its number of words."""
+    chats = {1: [50, 400, 500], 2: [50, 100, 940, 100], 3: [50, 2000, 30, 30], 4: [300] * 9, 5: [50, *[20] * 300]}
+    rows = [(c, t, "user" if t else "system", "w " * n) for c, sizes in chats.items() for t, n in enumerate(sizes)]
+    windows = format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 1024, 256)
+    seen = defaultdict(list)
+    for r in windows.orderBy("conv_id", "window").collect():
+        turns = r.text.count("</turn>\n")
+        seen[r.conv_id].append((turns - r.n_repeated, r.n_repeated, r.n_tokens))
+    assert seen[1] == [(3, 0, 962)]
+    assert seen[2] == [(2, 0, 158), (1, 1, 998), (1, 1, 158)]
+    assert seen[3] == [(2, 0, 2058), (2, 1, 122)]
+    for c, own in seen.items():
+        assert sum(new for new, _, _ in own) == len(chats[c])
+        assert all(size <= 1024 for _, _, size in own) or c == 3
+    assert max(repeated for _, repeated, _ in seen[5]) == 1 + 256 // 24
+
+
 def test_personal_data(spark):
     # All values are made up for the test.
     texts = ["a@b.c_d@e.f x@y.z.", "1.2.3.4.5.6.7.8 300.1.1.1 é 4111 1111 1111 1111", "+1 (415) 555-2671 call 415 555-2671",
