@@ -93,15 +93,18 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, i
 
 def ask_corpus(docs: DataFrame, ask: Ask, answer: Answer, use: Use, schema: str,
                id_col: str = "doc_id", text_col: str = "text",
-               key_type: type = np.uint64) -> DataFrame:
+               key_type: type = np.uint64, in_order: bool = False) -> DataFrame:
     """Run the exchange described above over ``docs``.
 
     With ``key_type=np.uint32`` only the low half of each key travels: answers then
-    cover all keys of a part with equal low halves, at half the cost.
+    cover all keys of a part with equal low halves, at half the cost. With ``in_order``
+    it is instead the 32 bits after those that say which part a key belongs to. Keys then
+    stay sorted, which compresses better.
     """
     blocks, n = in_blocks(docs.select(id_col, text_col), id_col, text_col)
     blocks = blocks.repartition(BLOCK)
     bounds = np.array([i * 2**64 // n for i in range(1, n)], dtype=np.uint64)
+    part_bits = np.uint64(n.bit_length() - 1)
 
     def rows_of(table: pa.Table) -> tuple[list, list]:
         """Ids and texts in the order of both, so that every run sees the same order."""
@@ -112,7 +115,11 @@ def ask_corpus(docs: DataFrame, ask: Ask, answer: Answer, use: Use, schema: str,
         keys, counts = ask(rows_of(table)[1])
         edges = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
         full = [p for p in range(n) if edges[p + 1] > edges[p]]
-        packed = keys.astype(key_type)
+        if in_order:
+            within = keys - np.repeat(np.append(np.uint64(0), bounds), np.diff(edges))
+            packed = ((within << part_bits) >> np.uint64(32)).astype(key_type)
+        else:
+            packed = keys.astype(key_type)
         return pa.table({
             BLOCK: pa.array([table[BLOCK][0].as_py()] * len(full), pa.float64()),
             PART: pa.array(full, pa.int32()),

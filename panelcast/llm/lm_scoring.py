@@ -78,4 +78,4 @@ def score_documents(docs: DataFrame, backoff: float = 0.4, order: int = 3, id_co
 
     return ask_corpus(docs, ask, total_count, use,
                       f"`{id_col}` long, n_words long, n_backed_off long, log_score double, "
-                      "mean_log_score double", id_col, text_col, key_type=np.uint32)
+                      "mean_log_score double", id_col, text_col, key_type=np.uint32, in_order=True)
