@@ -26,6 +26,11 @@ def _grams(texts: list, order: int) -> tuple[np.ndarray, list[np.ndarray], np.nd
     return starts, ends, np.concatenate(keys)
 
 
+def _elsewhere(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often other blocks hold each key; a block knows its own counts."""
+    return total_count(keys, counts) - counts
+
+
 def score_documents(docs: DataFrame, backoff: float = 0.4, order: int = 3, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Stupid-backoff scores of every document, from n-grams of up to ``order`` words.
@@ -53,13 +58,14 @@ def score_documents(docs: DataFrame, backoff: float = 0.4, order: int = 3, id_co
     def ask(texts: list):
         return np.unique(_grams(texts, order)[2], return_counts=True)
 
-    def use(ids: list, texts: list, counts: np.ndarray) -> dict:
+    def use(ids: list, texts: list, elsewhere: np.ndarray) -> dict:
         starts, ends, keys = _grams(texts, order)
-        which = np.unique(keys, return_inverse=True)[1]
+        _, which, here = np.unique(keys, return_inverse=True, return_counts=True)
+        counts = here + elsewhere.astype(np.int64)
         doc = np.repeat(np.arange(len(texts)), np.diff(starts))
         _, mine, own = np.unique(np.concatenate([doc[e] for e in ends]) * (len(counts) + 1) + which,
                                  return_inverse=True, return_counts=True)
-        others = np.split(counts[which].astype(np.int64) - own[mine], np.cumsum([len(e) for e in ends])[:-1])
+        others = np.split(counts[which] - own[mine], np.cumsum([len(e) for e in ends])[:-1])
         score = np.log(np.maximum(others[0], 1) / total)
         cut = np.zeros(len(doc), dtype=bool)
         shorter = others[0]
@@ -76,6 +82,6 @@ def score_documents(docs: DataFrame, backoff: float = 0.4, order: int = 3, id_co
                 "n_backed_off": np.bincount(doc, weights=cut, minlength=len(texts)).astype(np.int64),
                 "log_score": sums, "mean_log_score": pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)}
 
-    return ask_corpus(docs, ask, total_count, use,
+    return ask_corpus(docs, ask, _elsewhere, use,
                       f"`{id_col}` long, n_words long, n_backed_off long, log_score double, "
                       "mean_log_score double", id_col, text_col, key_type=np.uint32, in_order=True)
