@@ -4,7 +4,7 @@ Some operators must know, for each n-gram of each document, how often or where
 else it occurs. Moving one row per n-gram costs several times the input, so
 documents travel in blocks and keys as packed arrays:
 
-1. documents are dealt into blocks of neighbouring ids;
+1. documents are dealt into blocks of neighbouring ids with about as much text each;
 2. each block sends its distinct keys, packed, to the parts of the key space;
 3. each part answers for all keys it was sent;
 4. each block gets its answers back next to its texts and uses them.
@@ -31,6 +31,8 @@ BLOCK_KEYS = 1 << 18
 MESSAGE_KEYS = 64
 #: Bytes of text for each word, on the low side.
 WORD_BYTES = 5
+#: Steps of text that a block is measured in when blocks are cut.
+BLOCK_STEPS = 64
 
 BLOCK, PART = "_block", "_part"
 
@@ -73,7 +75,10 @@ def total_count(keys: np.ndarray, counts: np.ndarray | None) -> np.ndarray:
 def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
     """``docs`` with a block number that rises with the id, and the number of blocks.
 
-    Documents with a null id come last.
+    Blocks are cut by bytes, not by documents, so long texts with neighbouring ids don't
+    crowd into one; only a single text can be longer than a block. Each id counts once for
+    every step of text it holds, and the rest of a step counts by chance, drawn from the
+    id, so that short texts weigh what they hold too. Documents with a null id come last.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     keys = size // WORD_BYTES + 1
@@ -81,7 +86,10 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, i
     cuts: list = []
     if n > 1:
         shares = [i / n for i in range(1, n)]
-        cuts = docs.agg(F.percentile_approx(id_col, shares, max(10_000, 20 * n))).first()[0] or []
+        steps = F.octet_length(text_col) * (BLOCK_STEPS * n / size)
+        chance = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) / (1 << 20)
+        weighed = docs.select(F.explode(F.array_repeat(id_col, F.floor(steps + chance).cast("int"))).alias(id_col))
+        cuts = weighed.agg(F.percentile_approx(id_col, shares, max(10_000, 20 * n))).first()[0] or []
     splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
     if len(splits) < 3:
         return docs.withColumn(BLOCK, F.lit(0.0)), 1
@@ -114,7 +122,7 @@ def ask_corpus(docs: DataFrame, ask: Ask, answer: Answer, use: Use, schema: str,
     def send(table: pa.Table) -> pa.Table:
         keys, counts = ask(rows_of(table)[1])
         edges = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
-        full = [p for p in range(n) if edges[p + 1] > edges[p]]
+        full = np.flatnonzero(np.diff(edges)).tolist()
         if in_order:
             within = keys - np.repeat(np.append(np.uint64(0), bounds), np.diff(edges))
             packed = ((within << part_bits) >> np.uint64(32)).astype(key_type)
