@@ -27,7 +27,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_KEYS = 1 << 18
+BLOCK_KEYS = 1 << 19
 MESSAGE_KEYS = 64
 #: Bytes of text for each word, on the low side.
 WORD_BYTES = 5
