@@ -27,36 +27,37 @@ def daily_totals(df: DataFrame, date: str = "date", value: str = "actual",
                                 F.count(F.lit(1)).alias("n_entities"))
 
 
-def with_position(series: DataFrame, order: str, pos: str = "t") -> DataFrame:
-    """0-based position in ``order`` of a single aggregated series."""
-    return series.withColumn(pos, (F.row_number().over(Window.orderBy(order)) - 1).cast("int"))
+def with_position(series: DataFrame, order: str, pos: str = "t", keys: Sequence[str] = ()) -> DataFrame:
+    """0-based position in ``order`` of a single aggregated series, or of each series of ``keys``."""
+    return series.withColumn(pos, (F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1).cast("int"))
 
 
-def seasonal_decompose(series: DataFrame, order: str, value: str, period: int = 100) -> DataFrame:
+def seasonal_decompose(series: DataFrame, order: str, value: str, period: int = 100,
+                       keys: Sequence[str] = ()) -> DataFrame:
     """Additive decomposition with a centred moving-average trend.
 
     For an even period the trend averages ``period + 1`` values with half
     weight on both ends; it is NULL within ``period // 2`` rows of either end.
     The seasonal part is the zero-centred mean of the detrended values per
-    phase ``t mod period``.
+    phase ``t mod period``. With ``keys``, each of their values has a series of its own.
     """
     h = period // 2
-    s = with_position(series, order)
-    w = Window.orderBy("t")
+    s = with_position(series, order, keys=keys)
+    w = Window.partitionBy(*keys).orderBy("t")
+    whole = Window.partitionBy(*(keys or [F.lit(1)]))
     x = F.col(value).cast("double")
     if period % 2 == 0:
         full = F.sum(x).over(w.rowsBetween(-h, h))
         trend = (full - 0.5 * F.lag(x, h).over(w) - 0.5 * F.lead(x, h).over(w)) / period
     else:
         trend = F.avg(x).over(w.rowsBetween(-h, h))
-    s = s.withColumn("_trend", trend).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))))
+    s = s.withColumn("_trend", trend).withColumn("_n", F.count(F.lit(1)).over(whole))
     s = s.withColumn("trend", F.when((F.col("t") >= h) & (F.col("t") < F.col("_n") - h), F.col("_trend")))
     s = s.withColumn("_phase", F.col("t") % period).withColumn("_detr", x - F.col("trend"))
-    phase = s.groupBy("_phase").agg(F.avg("_detr").alias("_pm"))
-    phase = phase.withColumn("seasonal", F.col("_pm") - F.avg("_pm").over(Window.partitionBy(F.lit(1))))
-    out = s.join(F.broadcast(phase.select("_phase", "seasonal")), ["_phase"], "left")
-    return out.select(order, F.col(value), "trend", "seasonal",
+    phase = s.groupBy(*keys, "_phase").agg(F.avg("_detr").alias("_pm"))
+    phase = phase.withColumn("seasonal", F.col("_pm") - F.avg("_pm").over(whole)).drop("_pm")
+    out = s.join(phase if keys else F.broadcast(phase), [*keys, "_phase"], "left")
+    return out.select(*keys, order, F.col(value), "trend", "seasonal",
                       (x - F.col("trend") - F.col("seasonal")).alias("resid"))
 
 

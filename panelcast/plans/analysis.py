@@ -190,6 +190,30 @@ def calendar_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     return dates.select("date", *[c.alias(n) for n, c in calendar_part_columns("date").items()])
 
 
+def meals_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Meals served per district and school year, with the totals of both.
+
+    ``share`` is the district's part of the same school year's meals (of all meals where the
+    row covers all years), ``rate`` the meals served per enrolled child and day. Canteens of
+    no known district form one of their own.
+    """
+    known = F.col("actual").isNotNull() & F.col("capacity").isNotNull()
+    canteens = etl.wide_table(spark, source_dir).groupBy("period", "district", "entity").agg(
+        F.sum("actual").alias("meals"), F.sum(F.when(known, F.col("actual"))).alias("eaten"),
+        F.sum(F.when(known, F.col("capacity"))).alias("enrolled"))
+    groups = canteens.cube("period", "district").agg(
+        F.grouping("period").alias("all_periods"), F.grouping("district").alias("all_districts"),
+        F.countDistinct("entity").alias("n_entities"),
+        F.coalesce(F.sum("meals"), F.lit(0)).cast("long").alias("meals"),
+        F.try_divide(F.sum("eaten"), F.sum("enrolled")).alias("rate"))
+    total = F.max(F.when(F.col("all_districts") == 1, F.col("meals"))).over(
+        Window.partitionBy("all_periods", "period"))
+    scope = (F.when(F.col("all_periods") + F.col("all_districts") == 2, "all").when(F.col("all_periods") == 1, "district")
+             .when(F.col("all_districts") == 1, "year").otherwise("district_year"))
+    return groups.select(scope.alias("scope"), "period", "district", "n_entities", "meals",
+                         F.try_divide("meals", total).alias("share"), "rate")
+
+
 # ---------------------------------------------------------------- time series
 
 def _total_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,6 +224,19 @@ def seasonal_decomposition(spark: SparkSession, source_dir: str, period: int = 1
     return ts.seasonal_decompose(_total_series(spark, source_dir), "date", "total_actual", period)
 
 
+def canteen_seasonal_decomposition(spark: SparkSession, source_dir: str, period: int = 300) -> DataFrame:
+    """Trend, recurring season and remainder of each canteen's meals, by service days.
+
+    A missing count is taken as 0. Canteens with fewer than two periods of days are left
+    out, as their season couldn't be told from chance.
+    """
+    panel = etl.canteen_day_panel(spark, source_dir).select(
+        "entity", "date", F.coalesce("actual", F.lit(0)).cast("long").alias("actual"))
+    days = F.count("*").over(Window.partitionBy("entity"))
+    long_enough = panel.withColumn("n", days).filter(F.col("n") >= 2 * period).drop("n")
+    return ts.seasonal_decompose(long_enough, "date", "actual", period, keys=["entity"])
+
+
 def autocorrelation(spark: SparkSession, source_dir: str, max_lag: int = 200) -> DataFrame:
     return ts.autocorrelation(_total_series(spark, source_dir), "date", "total_actual", max_lag)
 

@@ -390,7 +390,47 @@ SELECT CAST(strike AS INTEGER) AS strike, CAST(n AS BIGINT) AS n_before,
        CAST((SELECT max(n) FROM cls) // n AS BIGINT) AS min_copies
 FROM cls"""
 
+MEALS_BY_DISTRICT_SQL = """, g AS (
+  SELECT grouping(period) AS gp, grouping(district) AS gd, period, district, count(DISTINCT entity) AS n_entities,
+         CAST(coalesce(sum(actual), 0) AS BIGINT) AS meals,
+         sum(CASE WHEN capacity IS NOT NULL THEN actual END)
+           / nullif(CAST(sum(CASE WHEN actual IS NOT NULL THEN capacity END) AS DOUBLE), 0) AS rate
+  FROM wide GROUP BY CUBE (period, district))
+SELECT CASE WHEN a.gp = 1 AND a.gd = 1 THEN 'all' WHEN a.gp = 1 THEN 'district' WHEN a.gd = 1 THEN 'year'
+            ELSE 'district_year' END AS scope,
+       a.period, a.district, a.n_entities, a.meals, a.meals / nullif(CAST(t.meals AS DOUBLE), 0) AS share, a.rate
+FROM g a JOIN g t ON t.gd = 1 AND t.gp = a.gp AND t.period IS NOT DISTINCT FROM a.period"""
+
+CANTEEN_SEASONAL_DECOMPOSITION_SQL = """, x AS (
+  SELECT entity, date, coalesce(actual, 0) AS actual, count(*) OVER (PARTITION BY entity) AS n,
+         row_number() OVER (PARTITION BY entity ORDER BY date) - 1 AS t FROM panel),
+near AS (
+  SELECT a.entity, a.t, sum(b.actual * CASE WHEN abs(a.t - b.t) = 150 THEN 0.5 ELSE 1 END) / 300.0 AS trend
+  FROM x a JOIN x b ON a.entity = b.entity AND b.t BETWEEN a.t - 150 AND a.t + 150
+  WHERE a.n >= 600 AND a.t >= 150 AND a.t < a.n - 150 GROUP BY 1, 2),
+phase AS (
+  SELECT entity, t % 300 AS p, avg(actual - trend) AS m FROM x JOIN near USING (entity, t) GROUP BY 1, 2),
+season AS (SELECT entity, p, m - avg(m) OVER (PARTITION BY entity) AS seasonal FROM phase)
+SELECT x.entity, x.date, x.actual, near.trend, seasonal, x.actual - near.trend - seasonal AS resid
+FROM x JOIN season s ON s.entity = x.entity AND s.p = x.t % 300
+LEFT JOIN near ON near.entity = x.entity AND near.t = x.t WHERE x.n >= 600"""
+
+MEAL_COUNT_HISTORY_SQL = """, states AS (
+  SELECT site_name, room_name, service_date, received_at, max(record_id) AS record_id
+  FROM meal_counts GROUP BY ALL)
+SELECT record_id, service_date, site_name, room_name, any_value(site_code) AS site_code,
+       upper(trim(any_value(site_type))) AS site_type,
+       any_value(CASE WHEN planned >= 0 THEN planned END) AS planned,
+       any_value(CASE WHEN served >= 0 THEN served END) AS served, received_at AS valid_from,
+       (SELECT min(l.received_at) FROM states l WHERE l.site_name = s.site_name AND l.room_name = s.room_name
+          AND l.service_date = s.service_date AND l.received_at > s.received_at) AS valid_to
+FROM states s JOIN meal_counts USING (site_name, room_name, service_date, received_at, record_id)
+GROUP BY record_id, service_date, site_name, room_name, received_at"""
+
 BY_QUERY = {
+    "meals_by_district": MEALS_BY_DISTRICT_SQL,
+    "canteen_seasonal_decomposition": CANTEEN_SEASONAL_DECOMPOSITION_SQL,
+    "meal_count_history": MEAL_COUNT_HISTORY_SQL,
     "oversample_classes": OVERSAMPLE_CLASSES_SQL,
     "seasonal_profile": SEASONAL_PROFILE_SQL,
     "impute_median": IMPUTE_MEDIAN_SQL,
