@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators import cells
 from panelcast.operators.drift import number_drift, text_drift
 from panelcast.operators.neighbors import radius_regression
 from panelcast.operators.sampling import draw, stratified_splits
@@ -99,3 +101,18 @@ def test_splits_keep_shares_and_copies_balance(spark, days):
     assert again.exceptAll(out).isEmpty()
     test_days = [{r["day"] for r in out.filter(f"role = 'test' AND split = {s}").collect()} for s in (1, 2)]
     assert test_days[0] != test_days[1]
+
+
+def test_nearest_rows_are_exact_across_cells(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 60)
+    monkeypatch.setattr(cells, "SAMPLED", 10)
+    rng = np.random.default_rng(4)
+    x, asked = rng.integers(0, 12, (900, 3)).astype(float), rng.integers(-9, 20, (150, 3)).astype(float)
+    columns = "id long, a double, b double, c double"
+    known = spark.createDataFrame([(i, *map(float, r), float(i)) for i, r in enumerate(x)], columns + ", y double")
+    query = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(asked)], columns)
+    found = {r.id: r.found for r in cells.nearest_rows(known, query, ["a", "b", "c"], ["id"], "y", 5).collect()}
+    for i, q in enumerate(asked):
+        squares = ((x - q) ** 2).sum(axis=1)
+        near = np.lexsort((np.arange(len(x)), squares))[:5]
+        assert [(f.id, f.square) for f in found[i]] == [(n, squares[n]) for n in near]
