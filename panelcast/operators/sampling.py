@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.relational import null_safe_join
+from panelcast.operators.relational import null_safe_join, sized_broadcast
 from panelcast.session import checkpoint
 
 #: Leading bits of a row's hash by which rows are counted first.
-BITS = 20
+BITS = 12
 
 
 def draw(rows: DataFrame, groups: Sequence[str], quota: str, keys: Sequence[str], seed: int, out: str = "drawn") -> DataFrame:
@@ -20,7 +20,8 @@ def draw(rows: DataFrame, groups: Sequence[str], quota: str, keys: Sequence[str]
     ``quota`` names a column that is equal within a group; ``keys`` identify a row in it.
     A row is drawn when its hash lies below its group's threshold. Counting rows by the
     first bits of the hash tells where that is, so only the rows that share those bits with
-    the threshold are sorted, about a millionth of all.
+    the threshold are sorted, one in thousands. The thresholds then go to all rows, which
+    stay where they are.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *groups, *keys)).withColumn(
         "_slot", F.shiftrightunsigned("_hash", 64 - BITS))
@@ -29,12 +30,13 @@ def draw(rows: DataFrame, groups: Sequence[str], quota: str, keys: Sequence[str]
     edges = (slots.withColumn("_left", F.col(quota) - below + F.col("_n")).filter("_left > 0")
              .groupBy(*groups).agg(F.max(F.struct("_slot", "_left")).alias("_edge")))
     edges = checkpoint(edges.select(*groups, F.col("_edge._slot").alias("_last"), "_edge._left"))
-    placed = null_safe_left(hashed, edges, groups)
-    on_edge = placed.filter("_slot = _last").withColumn("_rank", F.row_number().over(
-        Window.partitionBy(*groups).orderBy("_hash", *keys)))
-    chosen = on_edge.filter("_rank <= _left").select(*groups, *keys, F.lit(True).alias("_chosen"))
-    drawn = F.coalesce(F.col("_slot") < F.col("_last"), F.lit(False)) | F.coalesce("_chosen", F.lit(False))
-    return null_safe_left(placed, chosen, [*groups, *keys]).select(*rows.columns, drawn.alias(out))
+    place = F.struct("_hash", *keys)
+    on_edge = null_safe_left(hashed, sized_broadcast(edges), groups).filter("_slot = _last").withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(*groups).orderBy("_hash", *keys)))
+    ends = checkpoint(on_edge.filter("_rank <= _left").groupBy(*groups, "_last").agg(F.max(place).alias("_end")))
+    drawn = (F.col("_slot") < F.col("_last")) | ((F.col("_slot") == F.col("_last")) & (place <= F.col("_end")))
+    return null_safe_left(hashed, sized_broadcast(ends), groups).select(
+        *rows.columns, F.coalesce(drawn, F.lit(False)).alias(out))
 
 
 def null_safe_left(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,7 +59,7 @@ def stratified_splits(rows: DataFrame, keys: Sequence[str], label: str, n_splits
     n_test = F.floor(test_share * F.col("_n") + 0.5)
     sizes = sizes.select(label, n_test.alias("_n_test"), (F.col("_n") - n_test).alias("_m"))
     sizes = checkpoint(sizes.withColumn("_most", F.max("_m").over(Window.partitionBy(F.lit(0)))))
-    every = null_safe_join(rows.select(*keys, label), sizes, [label]).withColumn(
+    every = null_safe_join(rows.select(*keys, label), sized_broadcast(sizes), [label]).withColumn(
         "split", F.explode(F.sequence(F.lit(1), F.lit(n_splits))))
     parted = draw(every, group, "_n_test", keys, seed, "_test")
     train = parted.filter("NOT _test").withColumn("_extra", F.col("_most") % F.col("_m"))

@@ -86,6 +86,11 @@ def test_draw_takes_exactly_the_quota(spark, days):
         0: 100, None: rows.filter("strike IS NULL").count()}
 
 
+def test_draw_moves_no_rows_but_those_at_the_threshold(spark, days):
+    drawn = draw(days.withColumn("quota", F.lit(100)), ["strike"], "quota", ["entity", "day"], seed=1)
+    assert "Exchange hashpartitioning" not in drawn._jdf.queryExecution().executedPlan().toString()
+
+
 def test_splits_keep_shares_and_copies_balance(spark, days):
     keys = ["entity", "day"]
     out = stratified_splits(days, keys, "strike", n_splits=3).cache()
