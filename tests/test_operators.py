@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import explain as ex
+from panelcast.operators import features as fx
 from panelcast.operators import forecaster as fcm
 from panelcast.operators import models as mdl
 from panelcast.operators import timeseries as ts
@@ -206,3 +207,25 @@ def test_partial_autocorrelation_keeps_the_series(spark):
     assert got["a", 2] == pytest.approx((0.4 - 0.25) / 0.75) and got["b", 2] == pytest.approx((0.1 - 0.04) / 0.96)
     one = ts.partial_autocorrelation(acf.filter("site = 'a'").drop("site")).collect()
     assert {r["lag"]: r["pacf"] for r in one}[1] == pytest.approx(0.5)
+
+
+def test_power_exponent_counts_equal_values_by_their_number(spark):
+    rng = np.random.default_rng(2)
+    values = np.floor(rng.lognormal(3, 0.8, 4000)) - 3
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    best = fx.fit_yeo_johnson(df, ["v"])["v"]
+
+    def likelihood(lam):
+        x = np.abs(values)
+        up, down = ((x + 1) ** lam - 1) / lam, -((x + 1) ** (2 - lam) - 1) / (2 - lam)
+        return -len(x) / 2 * np.log(np.where(values >= 0, up, down).var()) + (lam - 1) * (np.sign(values) * np.log1p(x)).sum()
+
+    grid = np.arange(-0.9995, 1.5, 0.001)
+    assert abs(best - grid[np.argmax([likelihood(g) for g in grid])]) <= 0.001
+
+
+def test_power_exponents_are_sought_over_distinct_values(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(fx, "checkpoint", lambda df: kept.append(df.cache()) or kept[-1])
+    fx.fit_yeo_johnson(spark.range(3000).selectExpr("id % 7 AS v"), ["v"])
+    assert [df.count() for df in kept] == [7]
