@@ -12,6 +12,7 @@ from panelcast.operators import cells
 from panelcast.operators.drift import number_drift, text_drift
 from panelcast.operators.neighbors import radius_regression
 from panelcast.operators.sampling import draw, stratified_splits
+from panelcast.plans import modeling
 
 
 @pytest.mark.parametrize("metric", ["manhattan", "euclidean"])
@@ -121,3 +122,18 @@ def test_nearest_rows_are_exact_across_cells(spark, monkeypatch):
         squares = ((x - q) ** 2).sum(axis=1)
         near = np.lexsort((np.arange(len(x)), squares))[:5]
         assert [(f.id, f.square) for f in found[i]] == [(n, squares[n]) for n in near]
+
+
+def test_ensemble_members_find_neighbours_across_cells(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 40)
+    monkeypatch.setattr(cells, "SAMPLED", 10)
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 9, (260, 4)).astype(float)
+    rows = spark.createDataFrame(
+        [(f"{i:03}", 1, *map(float, r), float(i % 13), "train" if i < 220 else "holdout") for i, r in enumerate(x)],
+        ["entity", "date", *modeling.INPUTS, "y", "part"])
+    found = {int(r.entity): r.knn for r in modeling.holdout_predictions(rows).collect()}
+    assert sorted(found) == list(range(220, 260))
+    for i, value in found.items():
+        near = np.argsort(((x[:220] - x[i]) ** 2).sum(axis=1), kind="stable")[:5]
+        assert value == pytest.approx((near % 13).mean())
