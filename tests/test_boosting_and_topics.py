@@ -33,6 +33,22 @@ def test_fit_does_not_depend_on_how_rows_are_spread(spark, monkeypatch):
         assert [n.get("value", 0) for n in p] == pytest.approx([n.get("value", 0) for n in q])
 
 
+def test_training_rows_are_stored_once(spark, monkeypatch):
+    df = spark.createDataFrame([(float(i % 31), float(i * 3 % 23)) for i in range(300)], "a double, y double")
+    stored, checkpoint = [], models.checkpoint
+    monkeypatch.setattr(models, "checkpoint", lambda rows: stored.append(rows.columns) or checkpoint(rows))
+    models.fit_quantile_boosting(df, ["a"], "y", rounds=5, checkpoint_every=1)
+    assert stored == [["x", "y"]]
+
+
+def test_counts_are_the_same_with_and_without_a_shuffle(spark, monkeypatch):
+    df = spark.createDataFrame([(float(i * 7 % 31), float(i * 3 % 23)) for i in range(900)], "a double, y double")
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 200)
+    plain = models.fit_quantile_boosting(df, ["a"], "y", rounds=2)
+    monkeypatch.setattr(models, "FEW_TASKS", 1)
+    assert models.fit_quantile_boosting(df, ["a"], "y", rounds=2) == plain
+
+
 def test_constant_rows_give_a_single_leaf(spark):
     df = spark.createDataFrame([(1.0, 4.0)] * 50, "x double, y double")
     model = models.fit_quantile_boosting(df, ["x"], "y", rounds=2)
