@@ -46,6 +46,18 @@ def test_radius_regression_matches_all_distances(spark, metric, weights):
         assert by_id[i]["estimate"] == (None if want is None else pytest.approx(want))
 
 
+def test_radius_regression_adds_up_pairs_inside_the_cells_of_space(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 40)
+    df = spark.range(1500).selectExpr("id", "id % 50 + 0D AS a", "id DIV 50 + 0D AS b", "id % 7 + 0D AS y")
+    found = radius_regression(df, df, ["a", "b"], "y", 4, weights="uniform")
+    rows = [(r["a"], r["b"], r["y"]) for r in df.collect()]
+    for r in found.filter("id % 10 = 0").collect():
+        near = [y for a, b, y in rows if abs(a - r["a"]) + abs(b - r["b"]) <= 4]
+        assert (r["n_neighbors"], r["estimate"]) == (len(near), pytest.approx(sum(near) / len(near)))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "CoGroup" in plan and plan.count("Generate") == 1
+
+
 def test_unknown_options_are_refused(spark):
     df = spark.createDataFrame([(1.0, 1.0)], "a double, y double")
     for options in ({"radius": 0}, {"radius": 1, "metric": "cosine"}, {"radius": 1, "weights": "none"}):
