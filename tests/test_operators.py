@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import math
+import os
 import random
 
 import numpy as np
@@ -25,6 +26,17 @@ def test_first_per_key_takes_latest_and_collapses_copies(spark):
     assert got == {"a": (2, 5, "y"), "b": (1, 3, "w")}
 
 
+def test_rows_are_numbered_without_storing_them_at_full_length(spark):
+    def stored() -> int:
+        found = os.walk(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+        return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in found for name in names)
+
+    before = stored()
+    df = spark.range(20_000).selectExpr("id", "repeat('soup ', 40) AS text")
+    assert row_numbers(df, ["id"], "n").filter("n = id + 1 AND length(text) = 200").count() == 20_000
+    assert stored() - before < 20_000 * 200 / 5
+
+
 def test_row_numbers_dense_per_group(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice("pqr"), rnd.random()) for _ in range(500)]
