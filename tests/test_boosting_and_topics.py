@@ -41,6 +41,16 @@ def test_training_rows_are_stored_once(spark, monkeypatch):
     assert stored == [["x", "y"]]
 
 
+def test_a_round_adds_only_the_last_tree_to_what_is_cached(spark, monkeypatch):
+    df = spark.createDataFrame([(float(i % 31), float(i * 3 % 23)) for i in range(300)], "a double, y double")
+    added, after_tree = [], models._after_tree
+    monkeypatch.setattr(models, "_after_tree", lambda blocks, nodes, rate: added.append(nodes) or after_tree(blocks, nodes, rate))
+    chained = models.fit_quantile_boosting(df, ["a"], "y", rounds=5)
+    assert len(added) == 4
+    assert models.fit_quantile_boosting(df, ["a"], "y", rounds=5, checkpoint_every=1) == chained
+    assert len(added) == 4
+
+
 def test_counts_are_the_same_with_and_without_a_shuffle(spark, monkeypatch):
     df = spark.createDataFrame([(float(i * 7 % 31), float(i * 3 % 23)) for i in range(900)], "a double, y double")
     monkeypatch.setattr(models, "ROWS_PER_TASK", 200)
