@@ -2,11 +2,24 @@
 
 import re
 
+import pytest
+
+from panelcast.operators.textops import bag_of_words
 from panelcast.plans import etl
 
 from oracle import data_dir
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """As if no table were small enough to be broadcast unasked."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -15,3 +28,12 @@ def test_reports_are_cleaned_once_for_the_wide_table(spark):
     wide = etl.wide_frame(spark, data_dir("sf0.001"))
     cleaning = re.findall(r"Exchange hashpartitioning\(site_name#\d+, room_name", plan(wide))
     assert len(cleaning) == 1
+
+
+def test_menu_terms_are_counted_where_the_texts_are(spark, no_small_tables):
+    docs = spark.createDataFrame([("a", 1, "rice rice peas"), ("a", 1, "rice"), ("b", 1, "peas"), ("c", 2, None)],
+                                 "site string, day int, menu string")
+    out = bag_of_words(docs, ["site", "day"], "menu", 0.1, 1.0)
+    assert {tuple(r) for r in out.collect()} == {("a", 1, "rice", 3), ("a", 1, "peas", 1), ("b", 1, "peas", 1)}
+    assert not re.search(r"hashpartitioning\([^)]*day#\d+, term", plan(out))
+    assert "SortMergeJoin" not in plan(out)
