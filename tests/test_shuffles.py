@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from panelcast.operators import forecaster
 from panelcast.operators.textops import bag_of_words
 from panelcast.plans import etl
 
@@ -37,3 +39,13 @@ def test_menu_terms_are_counted_where_the_texts_are(spark, no_small_tables):
     assert {tuple(r) for r in out.collect()} == {("a", 1, "rice", 3), ("a", 1, "peas", 1), ("b", 1, "peas", 1)}
     assert not re.search(r"hashpartitioning\([^)]*day#\d+, term", plan(out))
     assert "SortMergeJoin" not in plan(out)
+
+
+def test_feature_state_is_joined_without_shuffling_the_rows(spark, no_small_tables):
+    days = spark.range(200).select(
+        F.concat(F.lit("site "), F.col("id") % 5).alias("entity"), F.date_add(F.lit("2017-09-04").cast("date"), (F.col("id") / 5).cast("int")).alias("date"),
+        F.lit("2017-2018").alias("period"), F.lit("north").alias("district"), (F.col("id") % 90 + 10).alias("actual"),
+        *[(F.col("id") % 7 + 100).alias(c) for c in forecaster.NUMERIC_INPUTS])
+    out = forecaster.fit_feature_state(days).transform(days)
+    assert "SortMergeJoin" not in plan(out)
+    assert out.count() == 200
